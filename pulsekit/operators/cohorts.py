@@ -85,8 +85,14 @@ def comment_order() -> list[Column]:
 
 
 def keep_comment_copy(comments: DataFrame) -> DataFrame:
-    """One whole row per non-NULL comment_id, chosen by ``comment_order()``."""
-    return keep_one(comments.where(F.col("comment_id").isNotNull()), ["comment_id"], comment_order())
+    """One whole row per non-NULL comment_id, chosen by ``comment_order()``.
+
+    Copies that tie on the ordering can still differ in text or date; those
+    ties are broken by the smallest text, then the earliest date, so the kept
+    row is always the same.
+    """
+    order = comment_order() + [F.col(c).asc_nulls_last() for c in ("txt", "comment_date") if c in comments.columns]
+    return keep_one(comments.where(F.col("comment_id").isNotNull()), ["comment_id"], order)
 
 
 def comment_authors(comments: DataFrame) -> DataFrame:
