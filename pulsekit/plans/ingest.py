@@ -414,6 +414,18 @@ UNION ALL SELECT 'comment_interactions', 'unknown_comment', count(*) FROM i
   WHERE commentId IS NOT NULL AND commentId NOT IN (SELECT commentId FROM c WHERE commentId IS NOT NULL)
 """
 
+DEDUPED_COMMENTS_SQL = """
+SELECT commentId AS comment_id, companyAlias AS company, employee, likes, dislikes, txt, commentDate AS comment_date,
+       CAST(n_copies AS BIGINT) AS n_copies
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY commentId) AS n_copies,
+         row_number() OVER (PARTITION BY commentId ORDER BY likes DESC NULLS LAST, dislikes DESC NULLS LAST,
+                            companyAlias ASC NULLS LAST, employee ASC NULLS LAST,
+                            txt ASC NULLS LAST, commentDate ASC NULLS LAST) AS rn
+  FROM comments WHERE commentId IS NOT NULL
+) WHERE rn = 1
+"""
+
 RESOLVED_ROSTER_SQL = """
 SELECT companyAlias AS company, employee,
        CASE WHEN bool_or(stillExists = 'false') THEN false WHEN bool_or(stillExists = 'true') THEN true END AS stayed,

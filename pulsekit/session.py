@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+import warnings
 
 from pyspark.sql import SparkSession
 
@@ -33,20 +34,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     Iterative jobs cut their lineage with ``DataFrame.checkpoint()`` there and
-    jobs without an explicit output folder write their tables below it.  The
-    folder must be set by whoever builds the session (on a cluster, a shared
-    file system); the library never invents a machine-local one.
+    jobs without an explicit output folder write their tables below it.  Set
+    it to a shared file system when building the session on a cluster.  When
+    it is unset, a folder below ``spark.sql.warehouse.dir`` (the session's
+    shared table location) is used instead and registered as the checkpoint
+    folder; the library never picks a machine-local temporary folder.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder before running iterative jobs"
-        )
+        if not path:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            path = warehouse.rstrip("/") + "/_pulsekit_checkpoints"
+            warnings.warn(f"spark.checkpoint.dir is not set; using {path}", stacklevel=2)
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
     return path
 
 

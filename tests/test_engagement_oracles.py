@@ -33,3 +33,13 @@ def test_matches_sql(spark, data_root, dataset, name, run, sql, ordered):
     expected = duck_rows(base, sql)
     assert expected, "the statement selects nothing on this data"
     assert_same_rows(rows_of(run(spark, base)), expected, ordered=ordered)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd", "sf0.001"])
+def test_scorecard_matches_sql(spark, data_root, dataset):
+    from pulsekit.plans import scorecard as SC
+
+    base = os.path.join(data_root, dataset)
+    got = rows_of(SC.run_turnover_scorecard(spark, base))
+    assert len(got) == 7
+    assert_same_rows(got, duck_rows(base, SC.TURNOVER_SCORECARD_SQL))

@@ -75,3 +75,10 @@ def test_person_table_merge_is_order_free(spark, data_root, scratch_dir):
     for p in [parts[2], parts[1], parts[0], parts[1]]:
         state = I.roster_snapshot_upsert(spark, p, path)
     assert_same_rows(rows_of(state), expected)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_deduped_comments_match_sql(spark, data_root, dataset):
+    base = os.path.join(data_root, dataset)
+    got = rows_of(I.dedupe_comments(load_tables(spark, base).comments))
+    assert_same_rows(got, duck_rows(base, I.DEDUPED_COMMENTS_SQL))
