@@ -29,7 +29,7 @@ def roster_vote_count_audit(roster: DataFrame, votes: DataFrame) -> DataFrame:
 
 def last_participation_audit(roster: DataFrame, votes: DataFrame) -> DataFrame:
     """Persons with votes whose recorded last participation is missing or earlier than their latest vote."""
-    people = valid_rows(roster).groupBy(*PERSON).agg(F.max("last_participation").alias("last_participation"))
+    people = valid_rows(roster).groupBy(*PERSON).agg(F.max("last_participation_date").alias("last_participation"))
     last = votes.where(F.col("employee") > 0).groupBy(*PERSON).agg(F.max("vote_date").alias("last_vote"))
     j = people.join(last, list(PERSON), "inner")
     return j.where(

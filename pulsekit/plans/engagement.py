@@ -168,14 +168,18 @@ def reaction_summary(roster: DataFrame, reactions: DataFrame, companies: Compani
     """Likes and dislikes given by quit versus staying voters who reacted.
 
     Reactions are reduced to one per (person, comment) with a hash aggregate
-    (a like is preferred, then a dislike), then to one row per person, then
-    to one row per status: three partial aggregations, no window.
+    (a like is preferred, then a dislike) before they meet the voters, then
+    to one row per person, then to one row per status: three partial
+    aggregations, no window.
     """
     if companies is None:
         companies = reaction_cohort(roster, reactions, min_per_status, min_quit_reactors)
     v = voters(roster, companies)
-    joined = restrict_companies(reactions, companies).join(v, list(PERSON), "inner")
-    kept = kept_reaction_flags(joined, ["stayed", "company", "employee", "comment_id"])
+    # one reaction per (person, comment) first: a partial aggregation, so
+    # repeated rows and a very active reactor shrink before the join
+    kept = kept_reaction_flags(
+        restrict_companies(valid_rows(reactions), companies), ["company", "employee", "comment_id"]
+    ).join(v, list(PERSON), "inner")
     has_id = F.col("comment_id").isNotNull()
     per_person = kept.groupBy("stayed", "company", "employee").agg(
         F.count_if(F.col("liked") & has_id).alias("_l"), F.count_if(F.col("disliked") & has_id).alias("_d")

@@ -48,7 +48,7 @@ def pre_exit_participation_trend(roster: DataFrame, votes: DataFrame, window_day
     Output: company, n_people, final_votes_per_week, earlier_votes_per_week, rate_change
     (earlier minus final).
     """
-    leavers = resolve_status(valid_rows(roster), extra=[F.max("last_participation").alias("L")]).where(
+    leavers = resolve_status(valid_rows(roster), extra=[F.max("last_participation_date").alias("L")]).where(
         (F.col("stayed") == F.lit(False)) & F.col("L").isNotNull()
     ).select(*PERSON, F.unix_micros("L").alias("L"))
     v = votes.where(clean_vote()).select(*PERSON, F.unix_micros("vote_date").alias("t"))

@@ -108,7 +108,7 @@ def resolve_roster(roster: DataFrame) -> DataFrame:
         valid_rows(roster),
         extra=[
             F.max("num_votes").alias("num_votes"),
-            F.max("last_participation").alias("last_participation"),
+            F.max("last_participation_date").alias("last_participation"),
             F.count(F.lit(1)).alias("n_rows"),
         ],
     ).select("company", "employee", "stayed", "num_votes", "last_participation", "n_rows")

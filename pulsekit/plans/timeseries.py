@@ -93,7 +93,7 @@ def monthly_churn_cohorts(roster: DataFrame, votes: DataFrame) -> DataFrame:
 
 def _people_with_last_participation(roster: DataFrame) -> DataFrame:
     return resolve_status(
-        valid_rows(roster), extra=[F.max("last_participation").alias("last_participation")]
+        valid_rows(roster), extra=[F.max("last_participation_date").alias("last_participation")]
     )
 
 

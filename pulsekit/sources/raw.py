@@ -94,13 +94,13 @@ def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -
 
 
 def normalize_roster(churn: DataFrame) -> DataFrame:
-    """churn -> company, employee, num_votes, stayed, last_participation."""
+    """churn -> company, employee, num_votes, stayed, last_participation_date."""
     return churn.select(
         F.col("companyAlias").alias("company"),
         F.col("employee").try_cast("bigint").alias("employee"),
         F.col("numVotes").try_cast("bigint").alias("num_votes"),
         flag_from_text("stillExists").alias("stayed"),
-        F.col("lastParticipationDate").alias("last_participation"),
+        F.col("lastParticipationDate").alias("last_participation_date"),
     )
 
 

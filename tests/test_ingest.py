@@ -19,7 +19,7 @@ def test_ingest_keeps_every_row(spark, data_root, scratch_dir, dataset):
     out = I.ingest_raw_tables(spark, base, scratch_dir)
     assert_same_rows(rows_of(out), duck_rows(base, I.INGEST_SUMMARY_SQL))
     t = I.load_ingested(spark, scratch_dir)
-    assert t.roster.columns == ["company", "employee", "num_votes", "stayed", "last_participation"]
+    assert t.roster.columns == ["company", "employee", "num_votes", "stayed", "last_participation_date"]
     assert dict(t.reactions.dtypes)["liked"] == "boolean"
 
 

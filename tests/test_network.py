@@ -74,3 +74,61 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for k, v in want.items():
         assert abs(got[k] - v) < 1e-9
+
+
+def _union_find_components(edges):
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    return {x: find(x) for x in parent}
+
+
+def _links(spark, base):
+    from pulsekit.plans.network import _ties
+    from pulsekit.sources.raw import load_tables
+
+    t = load_tables(spark, base)
+    return [((r[0], r[1]), (r[2], r[3])) for r in _ties(t.comments, t.reactions).collect()]
+
+
+def test_communities_match_union_find(spark, data_root):
+    base = os.path.join(data_root, "odd")
+    ties = _links(spark, base)
+    comp = _union_find_components(ties)
+    sizes = defaultdict(int)
+    for v, c in comp.items():
+        sizes[c] += 1
+    want = [(v[0], v[1], c[0], c[1], sizes[c]) for v, c in comp.items()]
+    got = rows_of(N.run_interaction_communities(spark, base))
+    assert_same_rows(got, want)
+
+
+def test_pagerank_on_reactions_matches_power_iteration(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    from pulsekit.plans.network import _reaction_links
+    from pulsekit.sources.raw import load_tables
+    from pyspark.sql import functions as F
+
+    t = load_tables(spark, base)
+    links = _reaction_links(t.comments, t.reactions.where("employee > 0")).where(
+        (F.col("author_employee") > 0)
+        & ~((F.col("company") == F.col("author_company")) & (F.col("employee") == F.col("author_employee")))
+    ).collect()
+    weights = defaultdict(int)
+    for r in links:
+        weights[((r.company, r.employee), (r.author_company, r.author_employee))] += 1
+    want = _brute_pagerank([(u, v, w) for (u, v), w in weights.items()])
+    got = {(r.company, r.employee): r.rank for r in N.run_reaction_graph_pagerank(spark, base).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert abs(got[k] - v) < 1e-9
