@@ -28,6 +28,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly below ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write a result table, replacing whatever a previous (possibly partial) run left."""
     df.write.mode("overwrite").parquet(path)
@@ -55,9 +63,10 @@ class VersionedTable:
         versions = self._committed()
         return versions[-1] if versions else None
 
-    def read(self, schema=None) -> DataFrame | None:
-        """The latest committed version, or None when nothing is committed yet."""
-        v = self.latest_version()
+    def read(self, schema=None, before: int | None = None) -> DataFrame | None:
+        """The latest committed version (below ``before`` if given), or None when there is none."""
+        versions = [v for v in self._committed() if before is None or v < before]
+        v = versions[-1] if versions else None
         if v is None:
             return None
         reader = self.spark.read

@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 from pulsekit.functions.columns import clean_vote, ratio, utc_day
 from pulsekit.session import scratch_folder
 from pulsekit.sources.raw import RAW_SCHEMAS, normalize_reactions, normalize_votes
-from pulsekit.streaming.upsert import KeyedTable, run_until_caught_up, semi_by, stream_source, touched, with_persisted
+from pulsekit.operators.storage import VersionedTable
+from pulsekit.streaming.upsert import (
+    KeyedTable,
+    key_bucket,
+    month_of,
+    run_until_caught_up,
+    semi_by,
+    stream_source,
+    touched,
+    with_persisted,
+)
 
 PERSON_DAY = ["company", "day", "employee"]
 COMPANY_DAY = ["company", "day"]
@@ -50,21 +60,23 @@ def votes_daily_stream(spark: SparkSession, source: str, work_dir: str,
     distinct voter counts need), ``daily`` (the result), ``_checkpoint``.
     Returns the current result table.
     """
-    details = KeyedTable(spark, os.path.join(work_dir, "person_day"), PERSON_DAY)
-    daily = KeyedTable(spark, os.path.join(work_dir, "daily"), COMPANY_DAY)
+    details = KeyedTable(spark, os.path.join(work_dir, "person_day"), PERSON_DAY, "month", month_of("day"))
+    daily = KeyedTable(spark, os.path.join(work_dir, "daily"), COMPANY_DAY, "month", month_of("day"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         def go(b):
-            state = details.upsert(b, batch_id)
-            changed = semi_by(state, touched(b, COMPANY_DAY), COMPANY_DAY)
-            daily.upsert(summarize_company_days(changed), batch_id)
+            months = details.upsert(b)
+            if not months:
+                return
+            changed = semi_by(details.read(months), touched(b, COMPANY_DAY), COMPANY_DAY)
+            daily.upsert(summarize_company_days(changed))
         with_persisted(batch, go)
 
     writer = _person_day_stream(spark, source, max_files_per_trigger).writeStream.outputMode("update").option(
         "checkpointLocation", os.path.join(work_dir, "_checkpoint")
     ).foreachBatch(apply)
     run_until_caught_up(writer)
-    return daily.read()
+    return daily.read().select("company", "day", "n_votes", "n_voters", "sum_vote", "mean_vote")
 
 
 def reaction_counts_stream(spark: SparkSession, source: str, work_dir: str,
@@ -85,26 +97,29 @@ def reaction_counts_stream(spark: SparkSession, source: str, work_dir: str,
 
     keys = ["comment_id", "company", "employee"]
     best = r.groupBy(*keys).agg(F.max(rank("liked") * 3 + rank("disliked")).alias("best"))
-    details = KeyedTable(spark, os.path.join(work_dir, "reaction"), keys)
-    counts = KeyedTable(spark, os.path.join(work_dir, "per_comment"), ["comment_id"])
+    details = KeyedTable(spark, os.path.join(work_dir, "reaction"), keys, "bucket", key_bucket("comment_id"))
+    counts = KeyedTable(spark, os.path.join(work_dir, "per_comment"), ["comment_id"], "bucket",
+                        key_bucket("comment_id"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         def go(b):
-            state = details.upsert(b, batch_id)
-            changed = semi_by(state, touched(b, ["comment_id"]), ["comment_id"])
+            buckets = details.upsert(b)
+            if not buckets:
+                return
+            changed = semi_by(details.read(buckets), touched(b, ["comment_id"]), ["comment_id"])
             per_comment = changed.groupBy("comment_id").agg(
                 F.count(F.lit(1)).alias("n_reactors"),
                 F.count_if(F.floor(F.col("best") / 3) == 2).alias("n_likes"),
                 F.count_if(F.col("best") % 3 == 2).alias("n_dislikes"),
             )
-            counts.upsert(per_comment, batch_id)
+            counts.upsert(per_comment)
         with_persisted(batch, go)
 
     writer = best.writeStream.outputMode("update").option(
         "checkpointLocation", os.path.join(work_dir, "_checkpoint")
     ).foreachBatch(apply)
     run_until_caught_up(writer)
-    return counts.read()
+    return counts.read().select("comment_id", "n_reactors", "n_likes", "n_dislikes")
 
 
 def happiness_alerts(company_days: DataFrame, min_votes: int = 5, baseline_days: int = 28,
@@ -136,21 +151,24 @@ def happiness_alerts(company_days: DataFrame, min_votes: int = 5, baseline_days:
 def daily_happiness_alerts_stream(spark: SparkSession, source: str, work_dir: str,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream votes, keep daily aggregates, and keep the alert table of every touched company current."""
-    details = KeyedTable(spark, os.path.join(work_dir, "person_day"), PERSON_DAY)
-    daily = KeyedTable(spark, os.path.join(work_dir, "daily"), COMPANY_DAY)
-    alerts = KeyedTable(spark, os.path.join(work_dir, "alerts"), COMPANY_DAY)
+    details = KeyedTable(spark, os.path.join(work_dir, "person_day"), PERSON_DAY, "month", month_of("day"))
+    daily = KeyedTable(spark, os.path.join(work_dir, "daily"), COMPANY_DAY, "month", month_of("day"))
+    # alerts are few, so their table is rewritten whole, as numbered committed versions
+    alerts = VersionedTable(spark, os.path.join(work_dir, "alerts"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         def go(b):
-            state = details.upsert(b, batch_id)
-            changed = semi_by(state, touched(b, COMPANY_DAY), COMPANY_DAY)
-            days = daily.upsert(summarize_company_days(changed), batch_id)
+            months = details.upsert(b)
+            if not months:
+                return
+            changed = semi_by(details.read(months), touched(b, COMPANY_DAY), COMPANY_DAY)
+            daily.upsert(summarize_company_days(changed))
             companies = touched(b, ["company"])
-            fresh = happiness_alerts(semi_by(days, companies, ["company"]))
+            fresh = happiness_alerts(semi_by(daily.read(), companies, ["company"]))
             prev = alerts.read(before=batch_id)
             kept = None if prev is None else prev.join(companies, "company", "left_anti")
             merged = fresh if kept is None else kept.unionByName(fresh)
-            alerts.table.commit(merged, version=batch_id)
+            alerts.commit(merged, version=batch_id)
         with_persisted(batch, go)
 
     writer = _person_day_stream(spark, source, max_files_per_trigger).writeStream.outputMode("update").option(

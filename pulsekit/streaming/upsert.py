@@ -3,11 +3,15 @@
 The streaming query keeps its aggregates in Spark's checkpointed state and
 emits, per micro-batch, the keys whose aggregate changed with their *full*
 current value (output mode ``update``).  ``foreachBatch`` then replaces those
-keys in a stored table.  Replacing by key with full values is idempotent, and
-each micro-batch writes the table version numbered by its batch id, built
-from the version committed before it: when Spark re-runs a batch after a
-failure, the same version is rewritten with the same content.  Restarting
-from the checkpoint therefore neither loses nor double counts rows.
+keys in a stored table.  Replacing by key with full values is idempotent:
+when Spark re-runs a micro-batch after a failure, the table ends the same.
+Restarting from the checkpoint therefore neither loses nor double counts rows.
+
+Stored tables are partitioned (by month, or by a hash bucket of the key), and a
+micro-batch rewrites only the partitions it touches: the touched partitions
+are read (partition pruning), merged with the updates, checkpointed, and
+written back with dynamic partition overwrite.  The cost of a batch follows
+the size of what it touches, not the size of the table.
 """
 
 from __future__ import annotations
@@ -16,43 +20,84 @@ import os
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.operators.storage import VersionedTable
+from pulsekit.operators.storage import child_names
+from pulsekit.session import checkpoint_root
 
+N_BUCKETS = 64
 
-class KeyedTable:
-    """A stored table with a key, updated by replacing rows by key."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema=None):
-        self.table = VersionedTable(spark, path)
-        self.keys = list(keys)
-        self.schema = schema
+def key_bucket(*cols: str, n: int = N_BUCKETS) -> Column:
+    """A stable hash bucket of key columns, used as the partition of keyed tables."""
+    return F.pmod(F.xxhash64(*cols), F.lit(n)).cast("int")
+
+
+def month_of(day: str) -> Column:
+    """The month of a date column as yyyymm, used as the partition of day-keyed tables.
+
+    New data mostly lands in recent months, so a micro-batch rewrites few
+    partitions, while the table keeps a few dozen partitions rather than one
+    per day.
+    """
+    return (F.year(day) * 100 + F.month(day)).cast("int")
+
 
-    def _committed_before(self, version: int) -> int | None:
-        earlier = [v for v in self.table._committed() if v < version]
-        return earlier[-1] if earlier else None
+def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        v = self.table.latest_version() if before is None else self._committed_before(before)
-        if v is None:
+
+class KeyedTable:
+    """A stored table with a key, partitioned by one column, updated by replacing rows by key."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: str,
+                 partition_value: Column | None = None):
+        self.spark = spark
+        self.path = path
+        self.keys = list(keys)
+        self.partition_by = partition_by
+        self.partition_value = partition_value
+
+    def _with_partition(self, df: DataFrame) -> DataFrame:
+        if self.partition_value is None or self.partition_by in df.columns:
+            return df
+        return df.withColumn(self.partition_by, self.partition_value)
+
+    def read(self, partitions: list | None = None) -> DataFrame | None:
+        """The stored rows, optionally only those of the given partition values."""
+        # a dynamic partition overwrite leaves no marker at the root, so look for a partition folder
+        if not any(n.startswith(self.partition_by + "=") for n in child_names(self.spark, self.path)):
             return None
-        reader = self.table.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(os.path.join(self.table.path, f"v{v:09d}"))
-
-    def upsert(self, updates: DataFrame, version: int) -> DataFrame:
-        """Replace (or insert) the rows of ``updates`` by key; commit as ``version``; return the new state."""
-        prev = self.read(before=version)
+        df = self.spark.read.option("basePath", self.path).parquet(self.path)
+        if partitions is not None:
+            df = df.where(F.col(self.partition_by).isin(partitions))
+        return df
+
+    def upsert(self, updates: DataFrame) -> list:
+        """Replace (or insert) the rows of ``updates`` by key; return the touched partition values.
+
+        The touched values are a short list (days of the history, or hash
+        buckets) read to the driver to prune the partitions read and written.
+        """
+        updates = self._with_partition(updates)
+        touched = [r[0] for r in updates.select(self.partition_by).distinct().collect()]
+        if not touched:
+            return touched
+        prev = self.read(touched)
         if prev is None:
             merged = updates
         else:
-            cond = reduce(lambda a, b: a & b, [prev[k].eqNullSafe(updates[k]) for k in self.keys])
-            merged = prev.join(updates.select(*self.keys), cond, "left_anti").unionByName(updates)
-        self.table.commit(merged.select(*updates.columns), version=version)
-        return self.read()
+            prev = prev.select(*[F.col(f.name).cast(f.dataType) for f in updates.schema.fields])
+            merged = prev.join(updates.select(*self.keys), _null_safe(prev, updates, self.keys), "left_anti")
+            merged = merged.unionByName(updates)
+        checkpoint_root(self.spark)
+        # materialize the merge before its source partitions are overwritten
+        merged = merged.checkpoint()
+        # rebalance: few files per partition, and AQE splits a partition that is much larger than the rest
+        (merged.hint("rebalance", self.partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.partition_by).parquet(self.path))
+        return touched
 
 
 def touched(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,8 +105,7 @@ def touched(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def semi_by(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(keys_df[k]) for k in keys])
-    return df.join(keys_df, cond, "left_semi")
+    return df.join(keys_df, _null_safe(df, keys_df, keys), "left_semi")
 
 
 def run_until_caught_up(stream_writer, timeout_s: float | None = None):
@@ -91,6 +135,3 @@ def with_persisted(batch: DataFrame, fn):
         return fn(batch)
     finally:
         batch.unpersist()
-
-
-__all__ = ["KeyedTable", "run_until_caught_up", "semi_by", "stream_source", "touched", "with_persisted", "F"]

@@ -67,13 +67,14 @@ def test_reaction_counts_restart(spark, data_root, scratch_dir):
 
 
 def test_replayed_batch_is_idempotent(spark, scratch_dir):
-    table = S.KeyedTable(spark, os.path.join(scratch_dir, "t"), ["k"])
-    a = spark.createDataFrame([(1, 10), (2, 20)], "k int, v int")
+    table = S.KeyedTable(spark, os.path.join(scratch_dir, "t"), ["k"], "bucket", S.key_bucket("k", n=2))
+    a = spark.createDataFrame([(1, 10), (2, 20), (4, 40)], "k int, v int")
     b = spark.createDataFrame([(2, 25), (3, 30)], "k int, v int")
-    table.upsert(a, 0)
-    table.upsert(b, 1)
-    table.upsert(b, 1)  # the same batch id again, as after a failure
-    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 10), (2, 25), (3, 30)]
+    table.upsert(a)
+    table.upsert(b)
+    table.upsert(b)  # the same updates again, as when a micro-batch is re-run after a failure
+    got = sorted(tuple(r) for r in table.read().select("k", "v").collect())
+    assert got == [(1, 10), (2, 25), (3, 30), (4, 40)]
 
 
 def test_alerts_stream_equals_batch(spark, data_root, scratch_dir):
