@@ -2,16 +2,18 @@
 
 The report notes that many companies have no votes from people who quit
 and asks whether leavers avoided voting.  These analyses answer that
-directly from the roster and the votes.
+directly from the roster and the votes, follow each company's active share
+of its roster month by month, and measure how soon after voting people
+comment.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsekit.functions.columns import clean_vote, pct, ratio
-from pulsekit.operators.cohorts import PERSON, persons, resolve_status, valid_rows
+from pulsekit.functions.columns import clean_vote, month_start, pct, ratio, utc_day
+from pulsekit.operators.cohorts import PERSON, keep_comment_copy, persons, resolve_status, valid_rows
 from pulsekit.operators.timeline import MICROS_PER_DAY
 from pulsekit.sources.raw import load_tables
 
@@ -74,6 +76,95 @@ def pre_exit_participation_trend(roster: DataFrame, votes: DataFrame, window_day
     )
 
 
+def company_engagement_trend(roster: DataFrame, votes: DataFrame) -> DataFrame:
+    """Per company and UTC month: roster headcount at the month's start and how many of them voted.
+
+    A valid person with a status (quit wins) joins the headcount in the first
+    month starting after their first clean vote.  A leaver leaves it from the
+    first month starting after their last participation; leavers without a
+    last participation date are left out.  Active persons are headcount
+    members with a clean vote in the month.  Months run from a company's first
+    entry to its last month with a clean vote; months with no headcount are
+    not listed.
+
+    Votes are first reduced to one row per person and month.  Headcounts come
+    from +1/-1 events per (company, month) turned into a running sum over a
+    per-company month calendar, so no task ever holds a company's persons.
+    Output: company, month, headcount, n_active, active_pct.
+    """
+    pm = votes.where(clean_vote()).select(*PERSON, month_start("vote_date").alias("month")).distinct()
+    first = pm.groupBy(*PERSON).agg(F.min("month").alias("_first"))
+    people = resolve_status(valid_rows(roster), extra=[F.max("last_participation_date").alias("_last")]).where(
+        F.col("stayed").isNotNull()
+    )
+    quit = F.col("stayed") == F.lit(False)
+    spans = first.join(people, list(PERSON), "inner").where(~quit | F.col("_last").isNotNull()).select(
+        *PERSON,
+        F.add_months("_first", 1).alias("entry"),
+        F.when(quit, F.add_months(month_start("_last"), 1)).alias("exit"),
+    ).where(F.col("exit").isNull() | (F.col("exit") > F.col("entry")))
+    events = spans.select(
+        "company",
+        F.explode(F.array(
+            F.struct(F.col("entry").alias("month"), F.lit(1).alias("delta")),
+            F.struct(F.col("exit").alias("month"), F.lit(-1).alias("delta")),
+        )).alias("e"),
+    ).select("company", "e.*").where(F.col("month").isNotNull())
+    deltas = events.groupBy("company", "month").agg(F.sum("delta").alias("delta"))
+    last_month = pm.groupBy("company").agg(F.max("month").alias("_end"))
+    bounds = deltas.groupBy("company").agg(F.min("month").alias("_start")).join(last_month, "company")
+    calendar = bounds.where(F.col("_start") <= F.col("_end")).select(
+        "company", F.explode(F.sequence("_start", "_end", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    w = Window.partitionBy("company").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    headcount = calendar.join(deltas, ["company", "month"], "left").select(
+        "company", "month", F.sum(F.coalesce("delta", F.lit(0))).over(w).alias("headcount")
+    )
+    active = pm.join(spans, list(PERSON), "inner").where(
+        (F.col("month") >= F.col("entry")) & (F.col("exit").isNull() | (F.col("month") < F.col("exit")))
+    ).groupBy("company", "month").agg(F.count(F.lit(1)).alias("n_active"))
+    out = headcount.where(F.col("headcount") > 0).join(active, ["company", "month"], "left")
+    n_active = F.coalesce("n_active", F.lit(0)).cast("bigint")
+    return out.select(
+        "company", "month", F.col("headcount").cast("bigint").alias("headcount"), n_active.alias("n_active"),
+        pct(n_active, "headcount").alias("active_pct"),
+    )
+
+
+def vote_comment_latency(roster: DataFrame, votes: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per status: how soon after their vote people comment on the same UTC day.
+
+    Person-days count where a valid person with a status (quit wins) cast a
+    clean vote and wrote a comment (each comment id once, credited to the
+    author of its kept copy).  The latency is the hours from the day's first
+    clean vote to the day's first comment; it is negative when the comment
+    came first.  Both sides are reduced to one row per person and day before
+    they are joined.
+    Output: stayed, n_person_days, mean_latency_hours, mean_abs_latency_hours,
+    pct_comment_after_vote.
+    """
+    day_votes = votes.where(clean_vote()).groupBy(*PERSON, utc_day("vote_date").alias("day")).agg(
+        F.min("vote_date").alias("_vote")
+    )
+    kept = keep_comment_copy(
+        comments.select("company", "employee", "comment_id", "likes", "dislikes", "comment_date")
+    ).where(F.col("comment_date").isNotNull())
+    day_comments = valid_rows(kept).groupBy(*PERSON, utc_day("comment_date").alias("day")).agg(
+        F.min("comment_date").alias("_comment")
+    )
+    hours = (F.unix_micros("_comment") - F.unix_micros("_vote")) / F.lit(3_600_000_000.0)
+    days = day_votes.join(day_comments, [*PERSON, "day"], "inner").select(*PERSON, hours.alias("h"))
+    j = days.join(persons(roster).where(F.col("stayed").isNotNull()), list(PERSON), "inner")
+    out = j.groupBy("stayed").agg(
+        F.count(F.lit(1)).alias("n_person_days"), F.avg("h").alias("mean_latency_hours"),
+        F.avg(F.abs("h")).alias("mean_abs_latency_hours"), F.count_if(F.col("h") >= 0).alias("_after"),
+    )
+    return out.select(
+        "stayed", "n_person_days", "mean_latency_hours", "mean_abs_latency_hours",
+        pct("_after", "n_person_days").alias("pct_comment_after_vote"),
+    )
+
+
 def run_voting_participation_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load_tables(spark, base_dir)
     return voting_participation_by_status(t.roster, t.votes)
@@ -84,6 +175,16 @@ def run_pre_exit_participation_trend(spark: SparkSession, base_dir: str) -> Data
     return pre_exit_participation_trend(t.roster, t.votes)
 
 
+def run_company_engagement_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return company_engagement_trend(t.roster, t.votes)
+
+
+def run_vote_comment_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return vote_comment_latency(t.roster, t.votes, t.comments)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results.
 
@@ -130,3 +231,44 @@ SELECT company, CAST(n_people AS BIGINT) AS n_people, nf::DOUBLE / (n_people * (
        ne::DOUBLE / nullif(we, 0) - nf::DOUBLE / (n_people * (30 / 7.0)) AS rate_change
 FROM c
 """
+
+COMPANY_ENGAGEMENT_TREND_SQL = f"""
+WITH pm AS (SELECT DISTINCT companyAlias, employee, CAST(date_trunc('month', voteDate) AS DATE) AS month FROM {_CLEAN}),
+f AS (SELECT companyAlias, employee, min(voteDate) AS start FROM {_CLEAN} GROUP BY 1, 2),
+p AS (SELECT f.companyAlias, f.employee, f.start, s.stayed, CASE WHEN NOT s.stayed THEN s.L END AS e
+      FROM f JOIN {_STATUS} s USING (companyAlias, employee) WHERE s.stayed OR s.L IS NOT NULL),
+b AS (SELECT companyAlias, CAST(min(date_trunc('month', start)) AS DATE) AS m0 FROM p GROUP BY 1),
+z AS (SELECT companyAlias, max(month) AS m1 FROM pm GROUP BY 1),
+cal AS (SELECT companyAlias, CAST(unnest(generate_series(CAST(m0 AS TIMESTAMP), CAST(m1 AS TIMESTAMP), INTERVAL 1 MONTH))
+                                  AS DATE) AS month
+        FROM b JOIN z USING (companyAlias)),
+h AS (
+  SELECT cal.companyAlias AS company, cal.month, count(*) AS headcount, count(pm.month) AS n_active
+  FROM cal JOIN p ON p.companyAlias = cal.companyAlias AND p.start < CAST(cal.month AS TIMESTAMP)
+                 AND (p.stayed OR p.e >= CAST(cal.month AS TIMESTAMP))
+  LEFT JOIN pm ON pm.companyAlias = p.companyAlias AND pm.employee = p.employee AND pm.month = cal.month
+  GROUP BY 1, 2
+)
+SELECT company, month, CAST(headcount AS BIGINT) AS headcount, CAST(n_active AS BIGINT) AS n_active,
+       100.0::DOUBLE * n_active / headcount AS active_pct
+FROM h
+"""
+
+VOTE_COMMENT_LATENCY_SQL = f"""
+WITH v AS (SELECT companyAlias, employee, CAST(voteDate AS DATE) AS day, min(voteDate) AS tv FROM {_CLEAN} GROUP BY 1, 2, 3),
+k AS (
+  SELECT * FROM (
+    SELECT companyAlias, employee, commentDate,
+           row_number() OVER (PARTITION BY commentId ORDER BY likes DESC NULLS LAST, dislikes DESC NULLS LAST,
+                              companyAlias ASC NULLS LAST, employee ASC NULLS LAST, commentDate ASC NULLS LAST) AS rn
+    FROM comments WHERE commentId IS NOT NULL)
+  WHERE rn = 1 AND commentDate IS NOT NULL AND employee > 0
+),
+c AS (SELECT companyAlias, employee, CAST(commentDate AS DATE) AS day, min(commentDate) AS tc FROM k GROUP BY 1, 2, 3),
+d AS (SELECT companyAlias, employee, (epoch_us(tc) - epoch_us(tv)) / 3600000000.0 AS h
+      FROM v JOIN c USING (companyAlias, employee, day))
+SELECT s.stayed, CAST(count(*) AS BIGINT) AS n_person_days, avg(h) AS mean_latency_hours,
+       avg(abs(h)) AS mean_abs_latency_hours,
+       100.0::DOUBLE * count(*) FILTER (WHERE h >= 0) / count(*) AS pct_comment_after_vote
+FROM d JOIN {_STATUS} s USING (companyAlias, employee) GROUP BY 1
+"""

@@ -12,6 +12,8 @@ from tests.conftest import assert_same_rows, duck_rows, rows_of
 CASES = [
     ("voting_participation_by_status", P.run_voting_participation_by_status, P.VOTING_PARTICIPATION_BY_STATUS_SQL),
     ("pre_exit_participation_trend", P.run_pre_exit_participation_trend, P.PRE_EXIT_PARTICIPATION_TREND_SQL),
+    ("company_engagement_trend", P.run_company_engagement_trend, P.COMPANY_ENGAGEMENT_TREND_SQL),
+    ("vote_comment_latency", P.run_vote_comment_latency, P.VOTE_COMMENT_LATENCY_SQL),
 ]
 
 
