@@ -82,9 +82,13 @@ def kaplan_meier(subjects: DataFrame, time: str, event: str) -> DataFrame:
         "_factor", F.lit(1.0) - F.col("n_events") / F.col("n_at_risk")
     )
     running = Window.orderBy(time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # running product as exp(running sum of logs); a factor of 0 (everyone at
+    # risk had the event) ends the curve at 0 for all later times
+    ended = F.max((F.col("_factor") <= F.lit(0.0)).cast("int")).over(running) > 0
+    product = F.exp(F.sum(F.when(F.col("_factor") > 0, F.log("_factor"))).over(running))
     return ev.select(
         time,
         F.col("n_at_risk").cast("bigint").alias("n_at_risk"),
         F.col("n_events").cast("bigint").alias("n_events"),
-        F.aggregate(F.collect_list("_factor").over(running), F.lit(1.0), lambda acc, x: acc * x).alias("survival"),
+        F.when(ended, F.lit(0.0)).otherwise(product).alias("survival"),
     )

@@ -114,3 +114,25 @@ def test_non_numeric_ids_become_null(spark, scratch_dir):
     df = read_raw(spark, path, "churn", fmt="csv")
     assert [tuple(r) for r in df.select("employee", "numVotes").collect()] == [(1, 3), (None, 2), (2, None)]
     assert [f.dataType for f in df.schema.fields] == [f.dataType for f in RAW_SCHEMAS["churn"].fields]
+
+
+def test_kaplan_meier_matches_brute_force(spark):
+    from pulsekit.operators.timeline import kaplan_meier
+
+    # made-up subjects: ties at one time, censored rows, and a last time where everyone at risk has the event
+    subjects = [(1, True), (1, True), (1, False), (3, False), (4, True), (6, False), (7, True), (7, True)]
+    df = spark.createDataFrame(subjects, "t int, quit boolean")
+    got = {r.t: r for r in kaplan_meier(df, "t", "quit").collect()}
+    survival = 1.0
+    expected = {}
+    for t in sorted({t for t, _ in subjects}):
+        at_risk = sum(1 for u, _ in subjects if u >= t)
+        events = sum(1 for u, q in subjects if u == t and q)
+        if events:
+            survival *= 1.0 - events / at_risk
+            expected[t] = (at_risk, events, survival)
+    assert sorted(got) == sorted(expected)
+    for t, (at_risk, events, s) in expected.items():
+        assert (got[t].n_at_risk, got[t].n_events) == (at_risk, events)
+        assert abs(got[t].survival - s) < 1e-12
+    assert got[7].survival == 0.0
