@@ -144,7 +144,7 @@ def _quarantine_rows(raw: DataFrame, table: str, check: str, n_rows: str | None
 def validate_raw_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count rule failures per table and check; set failing rows aside.
 
-    Per-row checks are one aggregate pass per table.  Repeated rows are found
+    Per-row checks are one pass per table.  Repeated rows are found
     by grouping on all columns (NULLs compare equal); the quarantine keeps one
     copy of each repeated row with the number of surplus copies, so a row
     repeated millions of times is still one record.  Set-based checks
@@ -169,8 +169,15 @@ def validate_raw_tables(spark: SparkSession, base_dir: str, out_dir: str | None
             ).select(F.lit(table).alias("table_name"), "x.check", "x.f")
             .groupBy("table_name", "check").agg(F.sum("f").cast("bigint").alias("n_failed"))
         )
-        for name, p in checks:
-            quarantine.append(_quarantine_rows(raw.where(p), table, name))
+        # one pass over the table sets aside every failing row with the names of the checks it fails
+        failed = F.filter(F.array(*[F.when(p, F.lit(name)) for name, p in checks]), lambda x: x.isNotNull())
+        flagged = raw.select(F.to_json(F.struct(*raw.columns)).alias("row"), failed.alias("_checks")).where(
+            F.size("_checks") > 0
+        )
+        quarantine.append(flagged.select(
+            F.lit(table).alias("table_name"), F.explode("_checks").alias("check"), "row",
+            F.lit(1).cast("bigint").alias("n_rows"),
+        ))
         grouped = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
         counts.append(grouped.agg(F.lit(table).alias("table_name"), F.lit("repeated_row").alias("check"),
                                   F.sum(F.col("_n") - 1).cast("bigint").alias("n_failed")))
@@ -217,14 +224,20 @@ def validate_raw_tables(spark: SparkSession, base_dir: str, out_dir: str | None
         F.explode(F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("check"))
                             for t, c in VALIDATION_CHECKS])).alias("x")
     ).select("x.table_name", "x.check", F.lit(0).cast("bigint").alias("n_failed"))
-    summary = found.unionByName(seed).groupBy("table_name", "check").agg(
-        F.coalesce(F.sum("n_failed"), F.lit(0)).cast("bigint").alias("n_failed")
-    )
     if out_dir is not None:
         q = quarantine[0]
         for part in quarantine[1:]:
             q = q.unionByName(part)
         write_table(q, os.path.join(out_dir, "quarantine"))
+        # every failing row is in the quarantine with its weight, so the
+        # summary is read back from it instead of scanning the exports again
+        found = spark.read.parquet(os.path.join(out_dir, "quarantine")).groupBy("table_name", "check").agg(
+            F.sum("n_rows").cast("bigint").alias("n_failed")
+        )
+    summary = found.unionByName(seed).groupBy("table_name", "check").agg(
+        F.coalesce(F.sum("n_failed"), F.lit(0)).cast("bigint").alias("n_failed")
+    )
+    if out_dir is not None:
         write_table(summary, os.path.join(out_dir, "report"))
         return spark.read.parquet(os.path.join(out_dir, "report"))
     return summary
