@@ -10,6 +10,7 @@ after a stop replaces any partial output.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +46,13 @@ REPORT_RESULTS = (
 )
 
 
-def turnover_report(spark: SparkSession, base_dir: str, out_dir: str, min_per_status: int = 10) -> DataFrame:
+def turnover_report(spark: SparkSession, base_dir: str, out_dir: str, min_per_status: int = 10,
+                    parallel_jobs: int = 4) -> DataFrame:
     """Run every analysis of the report with default parameters and write each result.
 
+    The company selections are written first; the other results, which only
+    read stored tables, run as up to ``parallel_jobs`` concurrent Spark jobs.
+
     Output: result_name, n_rows (rows written), one row per result; also
     written as ``<out_dir>/_manifest``.
     """
@@ -67,33 +72,40 @@ def turnover_report(spark: SparkSession, base_dir: str, out_dir: str, min_per_st
     eligible = save("eligible_companies", R.eligible_companies(t.roster, k))
     c_cohort = save("comment_cohort", E.comment_cohort(t.roster, t.comments, k))
     r_cohort = save("reaction_cohort", E.reaction_cohort(t.roster, t.reactions, k))
-    save("company_count", R.company_count(t.roster))
-    save("roster_row_count", R.roster_row_count(t.roster))
-    save("employee_count", R.employee_count(t.roster))
-    save("duplicate_employees", R.duplicate_employees(t.roster))
-    save("quit_count", R.quit_count(t.roster))
-    save("status_by_company", R.status_by_company(t.roster))
-    save("churn_rate", R.churn_rate(t.roster))
-    save("status_share_by_company", R.status_share_by_company(t.roster, k))
-    save("companies_without_leavers", R.companies_without_leavers(t.roster))
-    save("duplicate_profile", R.duplicate_profile(t.roster, t.comments, t.reactions))
-    save("mean_vote_by_company", V.mean_vote_by_company(t.roster, t.votes, k))
-    save("vote_distribution_by_company", V.vote_distribution_by_company(t.roster, t.votes, k))
-    save("vote_distribution_overall", V.vote_distribution_overall(t.roster, t.votes, k))
-    save("mean_vote_overall", V.mean_vote_overall(t.roster, t.votes, k))
-    save("vote_share_gap", V.vote_share_gap(t.roster, t.votes, k))
-    save("commenter_count", E.commenter_count(t.comments))
-    save("reactor_count", E.reactor_count(t.reactions))
-    save("comment_multiplicity", E.comment_multiplicity(t.comments))
-    save("reaction_multiplicity", E.reaction_multiplicity(t.reactions))
-    save("vote_to_comment_funnel", E.vote_to_comment_funnel(t.roster, t.comments, eligible))
-    save("vote_to_reaction_funnel", E.vote_to_reaction_funnel(t.roster, t.reactions, eligible))
-    save("comment_reception", E.comment_reception(t.roster, t.comments, c_cohort))
-    save("comment_reception_by_company", E.comment_reception_by_company(t.roster, t.comments, c_cohort))
-    save("reacted_comment_count", E.reacted_comment_count(t.reactions, r_cohort))
-    save("reaction_summary", E.reaction_summary(t.roster, t.reactions, r_cohort))
-    save("participation_rates", E.participation_rates(t.roster, t.comments, t.reactions))
-    save("turnover_scorecard", turnover_scorecard(t.roster, t.votes, t.comments, t.reactions, k))
+    # The remaining results are independent Spark jobs; submitting a few at a
+    # time keeps the executors busy while small jobs schedule and commit.
+    jobs = [
+        ("company_count", lambda: R.company_count(t.roster)),
+        ("roster_row_count", lambda: R.roster_row_count(t.roster)),
+        ("employee_count", lambda: R.employee_count(t.roster)),
+        ("duplicate_employees", lambda: R.duplicate_employees(t.roster)),
+        ("quit_count", lambda: R.quit_count(t.roster)),
+        ("status_by_company", lambda: R.status_by_company(t.roster)),
+        ("churn_rate", lambda: R.churn_rate(t.roster)),
+        ("status_share_by_company", lambda: R.status_share_by_company(t.roster, k)),
+        ("companies_without_leavers", lambda: R.companies_without_leavers(t.roster)),
+        ("duplicate_profile", lambda: R.duplicate_profile(t.roster, t.comments, t.reactions)),
+        ("mean_vote_by_company", lambda: V.mean_vote_by_company(t.roster, t.votes, k)),
+        ("vote_distribution_by_company", lambda: V.vote_distribution_by_company(t.roster, t.votes, k)),
+        ("vote_distribution_overall", lambda: V.vote_distribution_overall(t.roster, t.votes, k)),
+        ("mean_vote_overall", lambda: V.mean_vote_overall(t.roster, t.votes, k)),
+        ("vote_share_gap", lambda: V.vote_share_gap(t.roster, t.votes, k)),
+        ("commenter_count", lambda: E.commenter_count(t.comments)),
+        ("reactor_count", lambda: E.reactor_count(t.reactions)),
+        ("comment_multiplicity", lambda: E.comment_multiplicity(t.comments)),
+        ("reaction_multiplicity", lambda: E.reaction_multiplicity(t.reactions)),
+        ("vote_to_comment_funnel", lambda: E.vote_to_comment_funnel(t.roster, t.comments, eligible)),
+        ("vote_to_reaction_funnel", lambda: E.vote_to_reaction_funnel(t.roster, t.reactions, eligible)),
+        ("comment_reception", lambda: E.comment_reception(t.roster, t.comments, c_cohort)),
+        ("comment_reception_by_company", lambda: E.comment_reception_by_company(t.roster, t.comments, c_cohort)),
+        ("reacted_comment_count", lambda: E.reacted_comment_count(t.reactions, r_cohort)),
+        ("reaction_summary", lambda: E.reaction_summary(t.roster, t.reactions, r_cohort)),
+        ("participation_rates", lambda: E.participation_rates(t.roster, t.comments, t.reactions)),
+        ("turnover_scorecard", lambda: turnover_scorecard(t.roster, t.votes, t.comments, t.reactions, k)),
+    ]
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        for f in [pool.submit(lambda n=n, build=build: save(n, build())) for n, build in jobs]:
+            f.result()
     manifest = spark.createDataFrame([(n, counts[n]) for n in REPORT_RESULTS], "result_name string, n_rows bigint")
     write_table(manifest.coalesce(1), os.path.join(out_dir, "_manifest"))
     return spark.read.parquet(os.path.join(out_dir, "_manifest"))
