@@ -52,9 +52,10 @@ def latest_vote_by_status(roster: DataFrame, votes: DataFrame) -> DataFrame:
     persons with a status (quit wins) and at least one clean vote.
     Output: stayed, vote, label, n_people, pct_people (share within the status).
     """
-    latest = votes.where(clean_vote()).groupBy(*PERSON).agg(
-        F.max(F.struct(F.col("vote_date"), (-F.col("vote")).alias("neg_vote"))).alias("_last")
-    ).select(*PERSON, (-F.col("_last.neg_vote")).alias("vote"))
+    # ordering key: the timestamp in microseconds, then a lower vote ranks higher;
+    # a fixed-width key keeps this a hash aggregate combined map-side
+    order = F.unix_micros("vote_date") * F.lit(8) + (F.lit(4) - F.col("vote"))
+    latest = votes.where(clean_vote()).groupBy(*PERSON).agg(F.max_by("vote", order).alias("vote"))
     j = latest.join(_people_with_status(roster), list(PERSON), "inner")
     cells = j.groupBy("stayed", "vote").agg(F.count(F.lit(1)).alias("n_people"))
     # at most two statuses times four vote values: the window runs over eight rows
