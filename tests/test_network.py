@@ -62,14 +62,15 @@ def _brute_pagerank(edges, d=0.85):
     return {x: r[idx[x]] for x in nodes}
 
 
-def test_pagerank_matches_power_iteration(spark):
+@pytest.mark.parametrize("bucketed_min_edges", [0, 10**9], ids=["bucketed", "checkpointed"])
+def test_pagerank_matches_power_iteration(spark, bucketed_min_edges):
     pairs = [(1, 2), (2, 3), (3, 1), (4, 1), (4, 2), (5, 4), (1, 6)]
     weights = [1, 2, 1, 3, 1, 1, 2]
     rows = [(("c", a), ("c", b), w) for (a, b), w in zip(pairs, weights)]
     df = spark.createDataFrame(
         rows, "src struct<company:string,employee:bigint>, dst struct<company:string,employee:bigint>, weight bigint"
     )
-    got = {r.vertex.employee: r.rank for r in pagerank(df).collect()}
+    got = {r.vertex.employee: r.rank for r in pagerank(df, bucketed_min_edges=bucketed_min_edges).collect()}
     want = _brute_pagerank([(a, b, w) for (a, b), w in zip(pairs, weights)])
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for k, v in want.items():
