@@ -17,44 +17,52 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsekit.session import checkpoint_root
+from pulsekit.operators.skew import join_unique
+from pulsekit.session import checkpoint_root, forget_checkpoint
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_iter: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex of an undirected graph with the smallest vertex of its component.
 
-    Min-label propagation along edges, followed in every round by one
-    pointer jump (a vertex adopts its label's own label), which shortens
-    long chains geometrically.  Output: vertex, component.
+    Alternates two contractions of the edge list until it no longer changes:
+    every vertex links its larger neighbours, then its smaller ones, to the
+    smallest vertex it can see.  Long chains shrink geometrically, so the
+    number of rounds grows with the logarithm of the graph, and the loop has
+    no round limit.  Edges that join a vertex to itself are ignored.
+    Vertices may be of any orderable type; long ids are the fastest.
+    Output: vertex, component.
     """
     checkpoint_root(edges.sparkSession)
-    und = (
-        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
-    und = und.checkpoint()
-    labels = und.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
-    for i in range(max_iter):
-        cand = und.join(labels.select(F.col("v").alias("a"), F.col("label").alias("l")), "a").groupBy(
-            F.col("b").alias("v")
-        ).agg(F.min("l").alias("l"))
-        step = labels.join(cand, "v", "left").select("v", F.least("label", F.coalesce("l", "label")).alias("label"))
-        jumped = step.alias("s").join(
-            step.select(F.col("v").alias("lv"), F.col("label").alias("ll")).alias("t"),
-            F.col("s.label") == F.col("t.lv"),
-            "left",
-        ).select(F.col("s.v").alias("v"), F.least(F.col("s.label"), F.coalesce(F.col("t.ll"), F.col("s.label")))
-                 .alias("label"))
-        new = jumped.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
+    a, b = F.col(src), F.col(dst)
+    pairs = edges.where(a != b).select(F.greatest(a, b).alias("v"), F.least(a, b).alias("m")).distinct().checkpoint()
+    mark = _edge_mark(pairs)
+    while mark[0]:
+        both = pairs.unionByName(pairs.select(F.col("m").alias("v"), F.col("v").alias("m")))
+        larger = _link_to_smallest(both, 2 * mark[0]).where(F.col("n") > F.col("v"))
+        larger = larger.select(F.col("n").alias("v"), F.least("low", "v").alias("m")).distinct()
+        smaller = _link_to_smallest(larger, mark[0])
+        new = (
+            smaller.where(F.col("n") != F.col("low")).select(F.col("n").alias("v"), F.col("low").alias("m"))
+            .unionByName(smaller.select("v", F.col("low").alias("m")))
+            .distinct().checkpoint()
+        )
+        old, old_mark, pairs, mark = pairs, mark, new, _edge_mark(new)
+        forget_checkpoint(old)
+        if mark == old_mark:
             break
-    return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
+    roots = pairs.select(F.col("m").alias("vertex"), F.col("m").alias("component")).distinct()
+    return pairs.select(F.col("v").alias("vertex"), F.col("m").alias("component")).unionByName(roots)
+
+
+def _edge_mark(pairs: DataFrame) -> tuple:
+    """Number and combined hash of the edges; equal marks mean an equal edge list."""
+    return tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("v", "m"))).first())
+
+
+def _link_to_smallest(pairs: DataFrame, total: int) -> DataFrame:
+    """Neighbour pairs (v, m) as (v, n, low): n the neighbour, low the smallest neighbour of v."""
+    low = pairs.groupBy("v").agg(F.min("m").alias("low"), F.count(F.lit(1)).alias("rows"))
+    return join_unique(pairs.withColumnRenamed("m", "n"), low, ["v"], total)
 
 
 def _bucketed(df: DataFrame, name: str, column: str, buckets: int, folder: str,

@@ -6,7 +6,7 @@ import os
 import uuid
 import warnings
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "pulsekit") -> SparkSession:
@@ -55,3 +55,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), "pulsekit", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def forget_checkpoint(df: DataFrame) -> None:
+    """Delete the files of a DataFrame that ``checkpoint()`` returned and that nothing reads any more.
+
+    Iterative jobs call it for each round once the next one is stored, so the
+    checkpoint folder doesn't grow with the number of rounds.
+    """
+    file = df._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if file.isDefined():
+        context = df.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(file.get())
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
