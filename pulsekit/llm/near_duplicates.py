@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.llm.words import mixed, shingle_sets
+from pulsekit.llm.words import mixed, shingle_sets, small_batches
 from pulsekit.operators.graph import connected_components
 from pulsekit.operators.skew import join_unique
 from pulsekit.session import checkpoint_root, forget_checkpoint
@@ -82,7 +82,7 @@ def likely(one: np.ndarray, others: np.ndarray, least: dict[int, int]) -> np.nda
 def _sketch(size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         salt = np.arange(1, BANDS + 1, dtype=np.uint64)
-        for batch in batches:
+        for batch in small_batches(batches):
             bands, values, lengths = [], [], []
             for shingles in shingle_sets(batch["text"].tolist(), size):
                 lengths.append(len(shingles))
@@ -96,7 +96,7 @@ def _sketch(size: int):
                     key = mixed(key ^ own[k::BAND_ROWS][:BANDS].astype(np.uint64))
                 bands.append(key.view(np.int64))
                 values.append(own.tobytes())
-            yield pd.DataFrame({"id": batch["id"], "copy": batch["copy"], "shingles": lengths,
+            yield pd.DataFrame({"id": batch["id"].to_numpy(), "copy": batch["copy"].to_numpy(), "shingles": lengths,
                                 "bands": bands, "minhash": values})
 
     return run

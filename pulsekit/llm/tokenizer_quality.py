@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.llm.words import words
+from pulsekit.llm.words import small_batches, words
 from pulsekit.operators.skew import join_unique
 from pulsekit.session import checkpoint_root
 
@@ -103,7 +103,7 @@ def tokenized(texts: list[str], file: str) -> Iterator[np.ndarray]:
 def _measure(file: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         is_byte = _vocabulary(file)[1]
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, texts = [], [t or "" for t in batch["text"]]
             for doc_id, text_hash, lang, text, tokens in zip(
                     batch["doc_id"], batch["text_hash"], batch["lang"], texts, tokenized(texts, file)):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,15 @@ def words(text: str | None) -> list[str]:
     return _WORD.findall(text) if text else []
 
 
+def small_batches(batches: Iterator[pd.DataFrame], chars: int = 1_500_000) -> Iterator[pd.DataFrame]:
+    """The same rows in batches of about ``chars`` characters of text, so that word lists stay small."""
+    for batch in batches:
+        part = (np.cumsum([len(t) if t else 0 for t in batch["text"]]) // chars) if len(batch) else np.zeros(0)
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        for a, b in zip(cuts, cuts[1:]):
+            yield batch.iloc[a:b]
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that all their bits depend on all bits of the input."""
     x = (x ^ (x >> np.uint64(31))) * _MIX
