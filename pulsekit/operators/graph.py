@@ -24,39 +24,40 @@ from pulsekit.session import checkpoint_root, forget_checkpoint
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex of an undirected graph with the smallest vertex of its component.
 
-    Alternates two contractions of the edge list until it no longer changes:
-    every vertex links its larger neighbours, then its smaller ones, to the
-    smallest vertex it can see.  Long chains shrink geometrically, so the
-    number of rounds grows with the logarithm of the graph, and the loop has
-    no round limit.  Edges that join a vertex to itself are ignored.
-    Vertices may be of any orderable type; long ids are the fastest.
-    Output: vertex, component.
+    Alternates two contractions of the edge list until every vertex links to
+    its component's smallest one: each vertex links first its larger
+    neighbours, then its smaller ones, to the smallest vertex it can see.
+    Long chains shrink geometrically, so the number of rounds grows with the
+    logarithm of the graph, and the loop has no round limit.  Edges that join
+    a vertex to itself are ignored.  Vertices may be of any orderable type;
+    long ids are the fastest.  Output: vertex, component.
     """
     checkpoint_root(edges.sparkSession)
     a, b = F.col(src), F.col(dst)
     pairs = edges.where(a != b).select(F.greatest(a, b).alias("v"), F.least(a, b).alias("m")).distinct().checkpoint()
-    mark = _edge_mark(pairs)
-    while mark[0]:
+    while (total := _unfinished(pairs)):
         both = pairs.unionByName(pairs.select(F.col("m").alias("v"), F.col("v").alias("m")))
-        larger = _link_to_smallest(both, 2 * mark[0]).where(F.col("n") > F.col("v"))
-        larger = larger.select(F.col("n").alias("v"), F.least("low", "v").alias("m")).distinct()
-        smaller = _link_to_smallest(larger, mark[0])
-        new = (
-            smaller.where(F.col("n") != F.col("low")).select(F.col("n").alias("v"), F.col("low").alias("m"))
-            .unionByName(smaller.select("v", F.col("low").alias("m")))
+        seen = _link_to_smallest(both, 2 * total).where(F.col("n") > F.col("v"))
+        larger = seen.select(F.col("n").alias("v"), F.least("low", "v").alias("m")).distinct().checkpoint()
+        forget_checkpoint(pairs)
+        seen = _link_to_smallest(larger, total)
+        pairs = (
+            seen.where(F.col("n") != F.col("low")).select(F.col("n").alias("v"), F.col("low").alias("m"))
+            .unionByName(seen.select("v", F.col("low").alias("m")))
             .distinct().checkpoint()
         )
-        old, old_mark, pairs, mark = pairs, mark, new, _edge_mark(new)
-        forget_checkpoint(old)
-        if mark == old_mark:
-            break
+        forget_checkpoint(larger)
     roots = pairs.select(F.col("m").alias("vertex"), F.col("m").alias("component")).distinct()
     return pairs.select(F.col("v").alias("vertex"), F.col("m").alias("component")).unionByName(roots)
 
 
-def _edge_mark(pairs: DataFrame) -> tuple:
-    """Number and combined hash of the edges; equal marks mean an equal edge list."""
-    return tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("v", "m"))).first())
+def _unfinished(pairs: DataFrame) -> int:
+    """Number of edges, or 0 once no vertex links to two others or to one that links on."""
+    ends = pairs.select(F.col("v").alias("x"), F.lit(1).alias("up")).unionByName(
+        pairs.select(F.col("m").alias("x"), F.lit(0).alias("up")))
+    ends = ends.groupBy("x").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+    edges, open_ = ends.agg(F.sum("up"), F.count_if("up > 1 OR (up = 1 AND least = 0)")).first()
+    return edges if open_ else 0
 
 
 def _link_to_smallest(pairs: DataFrame, total: int) -> DataFrame:
