@@ -56,7 +56,7 @@ def _unfinished(pairs: DataFrame) -> int:
     ends = pairs.select(F.col("v").alias("x"), F.lit(1).alias("up")).unionByName(
         pairs.select(F.col("m").alias("x"), F.lit(0).alias("up")))
     ends = ends.groupBy("x").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
-    edges, open_ = ends.agg(F.sum("up"), F.count_if("up > 1 OR (up = 1 AND least = 0)")).first()
+    edges, open_ = ends.agg(F.sum("up"), F.count_if((F.col("up") > 1) | ((F.col("up") == 1) & (F.col("least") == 0)))).first()
     return edges if open_ else 0
 
 
