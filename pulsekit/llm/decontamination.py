@@ -51,8 +51,10 @@ def qgrams(codes: np.ndarray) -> np.ndarray:
     return mixed(h)
 
 
-def edits(item: np.ndarray, region: np.ndarray, budget: int) -> int:
-    """Fewest edits that turn ``item`` into any part of ``region``, or budget + 1 if that exceeds the budget.
+def aligned(item: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int]:
+    """Fewest edits that turn ``item`` into any part of ``region``, and where that part ends.
+
+    The edits are budget + 1 if they exceed the budget.
 
     ``region`` starts up to 2 * budget characters before the passage, so the
     alignment stays within a band of 4 * budget + 1 diagonals.
@@ -66,8 +68,8 @@ def edits(item: np.ndarray, region: np.ndarray, budget: int) -> int:
         new[:-1] = np.minimum(new[:-1], row[1:] + 1)
         row = np.minimum.accumulate(new - steps) + steps
         if row.min() > budget:
-            return budget + 1
-    return int(row.min())
+            return budget + 1, 0
+    return int(row.min()), len(item) + int(row.argmin())
 
 
 class _Items:
@@ -81,7 +83,7 @@ class _Items:
         flat = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
         order = np.argsort(flat, kind="stable")
         self.grams = flat[order]
-        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
+        self.item = np.repeat(np.arange(len(grams)), np.array([len(g) for g in grams], dtype=np.int64))[order]
         self.at = np.concatenate([np.arange(len(g)) for g in grams] or [np.zeros(0, np.int64)])[order]
         self.budget = np.array([int(EDIT_SHARE * len(c)) for c in self.codes], dtype=np.int64)
         self.present = np.zeros(1 << 22, dtype=bool)
@@ -118,9 +120,9 @@ class _Items:
             region = codes[from_:start + len(self.codes[i]) + 4 * max(budget, 1)]
             if start < 0:
                 region = np.r_[np.full(-start, 0, np.uint32), region]
-            found = edits(self.codes[i], region, budget)
+            found, end = aligned(self.codes[i], region, budget)
             if found <= budget and found < best.get(i, (budget + 1, 0))[0]:
-                best[i] = found, start + budget
+                best[i] = found, start + end - len(self.codes[i])
         for i, (found, start) in best.items():
             start = min(max(start, 0), len(places) - 1)
             end = min(start + len(self.codes[i]), len(places)) - 1
@@ -131,8 +133,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The benchmark items found in each document, with at most 8% of their letters and digits edited.
 
     Case, spacing and punctuation don't count.  Output: doc_id, text_hash,
-    item_id, start, end (of the passage in the text, to within the edit
-    budget), edits.  The benchmark is read in blocks of bounded size, and each
+    item_id, start, end (of the passage in the text; exact without
+    edits, else to within their number), edits.  The benchmark is read in blocks of bounded size, and each
     block is compared with all documents.  Null texts and items with fewer
     than 40 letters and digits match nothing; repeated rows are reported once.
     """
@@ -158,8 +160,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark item was found, unchanged."""
-    bad = contaminated(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    key = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    bad = contaminated(docs, benchmark).select(F.col("doc_id").alias("__its_id"), F.col("text_hash").alias("__its_hash"))
+    key = F.col("doc_id").eqNullSafe(F.col("__its_id")) & (F.xxhash64("text") == F.col("__its_hash"))
     return docs.join(bad.distinct(), key, "left_anti")
 
 

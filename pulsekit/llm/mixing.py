@@ -123,12 +123,15 @@ def mixed_sources(docs: DataFrame, weights: Callable[[list[str | None]], list[fl
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix, each as often as the mix takes it, with ``copy`` counting from 1."""
+    """The documents of the mix, each as often as the mix takes it, with ``copy`` counting from 1.
+
+    A column of that name in ``docs`` is replaced.
+    """
     chosen = mixed_sources(docs, **options).where("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("number").alias("_number"), "copies").distinct()
+        F.col("doc_id").alias("__its_id"), F.col("number").alias("__number"), F.col("copies").alias("__copies")).distinct()
     number = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(17), "text"), 64 - BITS)
-    kept = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (number == F.col("_number")))
-    return kept.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    kept = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("__its_id")) & (number == F.col("__number")))
+    return kept.select(*(c for c in docs.columns if c != "copy"), F.explode(F.sequence(F.lit(1), "__copies")).alias("copy"))
 
 
 def run_mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -94,10 +94,10 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 
 
 def _with_spans(docs: DataFrame) -> DataFrame:
-    spans = secret_spans(docs).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "spans")
-    key = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    return docs.withColumn("text_hash", F.xxhash64("text")).join(spans, key, "left").withColumn(
-        "spans", F.coalesce("spans", F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>")))
+    spans = secret_spans(docs).select(F.col("doc_id").alias("__its_id"), F.col("text_hash").alias("__its_hash"), F.col("spans").alias("__spans"))
+    key = F.col("doc_id").eqNullSafe(F.col("__its_id")) & (F.xxhash64("text") == F.col("__its_hash"))
+    return docs.join(spans, key, "left").withColumn(
+        "__spans", F.coalesce("__spans", F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>")))
 
 
 def scanned(docs: DataFrame) -> DataFrame:
@@ -112,12 +112,12 @@ def scanned(docs: DataFrame) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    base = F.filter("spans", lambda s: s["kind"] < len(BASE))
-    counts = (F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}")
+    base = F.filter("__spans", lambda s: s["kind"] < len(BASE))
+    counts = (F.size(F.filter("__spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}")
               for i, k in enumerate(BASE))
     slim = _with_spans(docs.select("doc_id", "text"))
     return slim.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
-                       listed(F.col("spans")).alias("spans"))
+                       listed(F.col("__spans")).alias("spans"))
 
 
 def redacted(docs: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
@@ -134,13 +134,13 @@ def redacted(docs: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
         return F.struct(F.greatest(state["done"], s["end"]).alias("done"), F.concat(state["text"], gap).alias("text"))
 
     joined = _with_spans(docs)
-    clean = F.aggregate("spans", start, step, lambda s: F.concat(
+    clean = F.aggregate("__spans", start, step, lambda s: F.concat(
         s["text"], F.substring(F.col("text"), s["done"].cast("int") + 1, F.length("text"))))
-    found = F.size("spans") > 0
-    columns = {"text": F.when(found, clean).otherwise(F.col("text"))}
+    found = F.size("__spans") > 0
+    out = joined.withColumn("text", F.when(found, clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(found, F.length(clean).cast("long")).otherwise(F.col("n_chars"))
-    return joined.withColumns(columns).select(docs.columns)
+        out = out.withColumn("n_chars", F.when(found, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return out.select(docs.columns)
 
 
 def run_secret_scan(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -155,7 +155,7 @@ def judged(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     scatter = F.sqrt(1 + SCATTER_TOKENS / F.greatest("n_tokens", F.lit(1)))
 
     def beyond(measure: str) -> F.Column:
-        width = F.greatest(DEVIATIONS * F.col(f"{measure}_dev"), LEAST_WIDTH * F.col(f"{measure}_mid"))
+        width = F.greatest(DEVIATIONS * F.col(f"{measure}_dev"), LEAST_WIDTH * F.col(f"{measure}_mid"), F.lit(1e-3))
         return (F.col(measure) - F.col(f"{measure}_mid")) / (width * scatter)
 
     low, bytes_, gap = beyond("chars_per_token"), beyond("byte_share"), beyond("entropy_gap")
@@ -168,8 +168,8 @@ def judged(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
 def well_formed(docs: DataFrame, **options) -> DataFrame:
     """The documents that pass the quality rules, unchanged."""
-    good = judged(docs, **options).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    key = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    good = judged(docs, **options).where("kept").select(F.col("doc_id").alias("__its_id"), F.col("text_hash").alias("__its_hash"))
+    key = F.col("doc_id").eqNullSafe(F.col("__its_id")) & (F.xxhash64("text") == F.col("__its_hash"))
     return docs.join(good, key, "left_semi")
 
 
