@@ -4,16 +4,11 @@ Vertices are identified by a key struct (here ``struct(company, employee)``).
 Each iteration is a join of the edges with the current vertex values and a
 grouped aggregate; the driver only runs the loop and reads one or two
 numbers per iteration to decide convergence.  Vertex tables are written to
-the session's checkpoint folder after every iteration (with
-``DataFrame.checkpoint()``, or as bucketed tables for PageRank), so plans
-stay one iteration deep and a lost executor costs at most one iteration.
+the session's checkpoint folder after every iteration, so plans stay one iteration deep and a lost executor costs at most one iteration.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,87 +61,44 @@ def _link_to_smallest(pairs: DataFrame, total: int) -> DataFrame:
     return join_unique(pairs.withColumnRenamed("m", "n"), low, ["v"], total)
 
 
-def _bucketed(df: DataFrame, name: str, column: str, buckets: int, folder: str,
-              partitioned: bool = False) -> DataFrame:
-    """Write ``df`` as a table bucketed on ``column`` below ``folder`` and read it back.
-
-    Two tables bucketed on their join keys into the same number of buckets
-    join without a shuffle on either side.  Unless ``df`` is already
-    hash-partitioned on ``column`` into ``buckets`` partitions, it is
-    repartitioned first so that every write task holds exactly one bucket.
-    """
-    if not partitioned:
-        df = df.repartition(buckets, column)
-    (df.write.mode("overwrite").bucketBy(buckets, column)
-     .option("path", os.path.join(folder, name)).saveAsTable(name))
-    return df.sparkSession.table(name)
-
-
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300,
-             bucketed_min_edges: int = 20_000_000, buckets: int | None = None) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Weighted PageRank over all vertices of ``edges`` (ranks add up to 1).
 
     rank(v) = (1 - d) / N + d * (sum over u->v of rank(u) * w(u, v) / out(u)
     + mass of vertices without out-edges / N).  Iterates until the L1 change
     is below ``tol``; the remaining L1 error is then below
-    ``tol * damping / (1 - damping)``.
+    ``tol * damping / (1 - damping)``.  The change shrinks by the damping
+    factor in every round, so the loop needs no limit.
 
-    Each iteration's ranks are written below the session's checkpoint
-    folder, which cuts the lineage, so a lost executor costs at most one
-    iteration.  With at least ``bucketed_min_edges`` distinct edges, the
-    normalized edges are written once as a table bucketed by source vertex
-    and every iteration's ranks as a table bucketed by vertex into the same
-    number of buckets (default: ``spark.sql.shuffle.partitions``).  The edge
-    side of each iteration's join is then never shuffled; only the
-    contributions, combined map-side per target vertex, are.  Smaller graphs
-    use plain ``DataFrame.checkpoint()``, whose fixed cost per iteration is
-    lower than writing a table.
-    Output: vertex, rank.
+    Each round's ranks are checkpointed, which cuts the lineage, so a lost
+    executor costs at most one round; the files of the round before are
+    deleted.  Output: vertex, rank.
     """
-    spark = edges.sparkSession
-    root = checkpoint_root(spark)
+    checkpoint_root(edges.sparkSession)
     e = edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).alias("w")).checkpoint()
-    use_buckets = e.count() >= bucketed_min_edges
-    folder = os.path.join(root, "pulsekit", f"pagerank-{uuid.uuid4().hex[:12]}")
-    prefix = f"pulsekit_pagerank_{uuid.uuid4().hex[:12]}"
-    b = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def store(df: DataFrame, name: str, column: str, partitioned: bool = False) -> DataFrame:
-        if use_buckets:
-            return _bucketed(df, f"{prefix}_{name}", column, b, folder, partitioned)
-        return df.checkpoint()
-
-    def forget(name: str) -> None:
-        if use_buckets:
-            spark.sql(f"DROP TABLE IF EXISTS {prefix}_{name}")
-
     out_w = e.groupBy("u").agg(F.sum("w").alias("out"))
-    norm = store(e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("out")).alias("p")), "edges", "u")
+    norm = e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("out")).alias("p")).checkpoint()
     vertices = e.select(F.col("u").alias("vertex")).unionByName(e.select(F.col("v").alias("vertex"))).distinct()
     vertices = vertices.join(out_w.select(F.col("u").alias("vertex"), F.lit(False).alias("_sink")), "vertex", "left")
-    vertices = vertices.select("vertex", F.col("_sink").isNull().alias("sink"))
+    vertices = vertices.select("vertex", F.col("_sink").isNull().alias("sink")).checkpoint()
+    forget_checkpoint(e)
     n = vertices.count()
     if n == 0:
         return vertices.select("vertex", F.lit(None).cast("double").alias("rank"))
-    ranks = store(vertices.select("vertex", "sink", F.lit(1.0 / n).alias("rank")), "r0", "vertex")
+    ranks = vertices.select("vertex", "sink", F.lit(1.0 / n).alias("rank")).checkpoint()
     sink_mass = ranks.where("sink").agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(1, max_iter + 1):
+    change = tol
+    while change >= tol:
         contrib = norm.join(ranks.select(F.col("vertex").alias("u"), "rank"), "u").groupBy(
             F.col("v").alias("vertex")
         ).agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         base = (1.0 - damping) / n + damping * sink_mass / n
         new = ranks.select("vertex", "sink", F.col("rank").alias("old")).join(contrib, "vertex", "left").select(
             "vertex", "sink", "old", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
-        )
-        # with buckets, the join output is already partitioned by vertex like the stored ranks
-        new = store(new, f"r{i}", "vertex", partitioned=True)
+        ).checkpoint()
         stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("d"),
                         F.sum(F.when(F.col("sink"), F.col("rank"))).alias("s")).first()
-        forget(f"r{i - 1}")
-        ranks = new.drop("old")
-        sink_mass = stats["s"] or 0.0
-        if stats["d"] < tol:
-            break
-    forget("edges")
+        forget_checkpoint(ranks)
+        ranks, sink_mass, change = new, stats["s"] or 0.0, stats["d"]
     return ranks.select("vertex", "rank")

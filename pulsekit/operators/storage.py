@@ -36,6 +36,33 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file so that readers see all of it or nothing."""
+    fs, target = _fs(spark, path)
+    _, part = _fs(spark, f"{path}.part")
+    stream = fs.create(part, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not fs.rename(part, target):
+        raise OSError(f"could not publish {path}")
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; callers pass only folders that they wrote themselves."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write a result table, replacing whatever a previous (possibly partial) run left."""
     df.write.mode("overwrite").parquet(path)

@@ -4,7 +4,8 @@ They use Spark's sketch aggregates, which keep a fixed-size buffer per
 group and combine partial buffers map-side, so memory per task is bounded
 whatever the group sizes:
 
-* ``approx_count_distinct`` (HyperLogLog++), relative standard deviation 1%;
+* ``hll_sketch_agg`` (HyperLogLog), relative standard deviation below 1%;
+* ``approx_top_k`` (frequent items);
 * ``percentile_approx`` (Greenwald-Khanna summaries), rank error 1/10000.
 """
 
@@ -17,14 +18,17 @@ from pulsekit.functions.columns import clean_vote, month_start
 from pulsekit.operators.cohorts import PERSON, persons
 from pulsekit.sources.raw import load_tables
 
-DISTINCT_RSD = 0.01
+#: 2^14 registers; small groups are counted nearly exactly.
+SKETCH_BITS = 14
+#: Comments that the frequency sketch of the top list tracks at once.
+TRACKED = 50_000
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_voters_by_month(votes: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_voters_by_month(votes: DataFrame) -> DataFrame:
     """Estimated distinct clean voters per company and UTC month, in one aggregation pass."""
     return votes.where(clean_vote()).groupBy("company", month_start("vote_date").alias("month")).agg(
-        F.approx_count_distinct("employee", rsd).cast("double").alias("approx_voters")
+        F.hll_sketch_estimate(F.hll_sketch_agg("employee", F.lit(SKETCH_BITS))).cast("double").alias("approx_voters")
     )
 
 
@@ -46,17 +50,16 @@ def approx_votes_per_person_quantiles(roster: DataFrame, votes: DataFrame,
     )
 
 
-def approx_top_reacted_comments(reactions: DataFrame, top: int = 100, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """The ``top`` comments with the most distinct reactors, estimated in one bounded-memory pass.
+def approx_top_reacted_comments(reactions: DataFrame, top: int = 100, tracked: int = TRACKED) -> DataFrame:
+    """The ``top`` comments with the most distinct reactors, estimated with a frequency sketch.
 
-    Reactors are estimated per comment with HyperLogLog++ over a hash of
-    (company, employee); the top rows come from a bounded top-k (no global
-    sort of all comments).
+    Repeated reactions of one person to one comment are removed first.  The
+    sketch holds ``tracked`` comments whatever their total number.
     """
-    est = reactions.where(F.col("comment_id").isNotNull()).groupBy("comment_id").agg(
-        F.approx_count_distinct(F.xxhash64("company", "employee"), rsd).cast("double").alias("est_reactors")
-    )
-    return est.orderBy(F.col("est_reactors").desc(), F.col("comment_id").asc()).limit(top)
+    once = reactions.where(F.col("comment_id").isNotNull()).select("comment_id", *PERSON).distinct()
+    best = once.agg(F.expr(f"approx_top_k(comment_id, {top}, {tracked})").alias("best")).select(F.inline("best"))
+    return best.select(F.col("item").alias("comment_id"), F.col("count").cast("double").alias("est_reactors")).orderBy(
+        F.col("est_reactors").desc(), F.col("comment_id").asc())
 
 
 def run_approx_distinct_voters_by_month(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def vote_to_comment_funnel(roster: DataFrame, comments: DataFrame, companies: Co
     """Per company and status: voters, voters who commented, and the percentage."""
     if companies is None:
         companies = eligible_companies(roster, min_per_status)
-    activity = restrict_companies(valid_rows(comments), companies)
+    activity = valid_rows(comments)
     return funnel(_voter_rows(roster, companies), activity)
 
 
@@ -88,7 +88,7 @@ def vote_to_reaction_funnel(roster: DataFrame, reactions: DataFrame, companies:
     """Per company and status: voters, voters who liked or disliked a comment, and the percentage."""
     if companies is None:
         companies = eligible_companies(roster, min_per_status)
-    activity = restrict_companies(valid_rows(reactions), companies)
+    activity = valid_rows(reactions)
     return funnel(_voter_rows(roster, companies), activity)
 
 
@@ -118,7 +118,7 @@ def reaction_cohort(roster: DataFrame, reactions: DataFrame, min_per_status: int
 def _kept_voter_comments(roster: DataFrame, comments: DataFrame, companies: Companies) -> DataFrame:
     """Comments by the listed companies' voters, one kept row per comment id, with the author's status."""
     v = voters(roster, companies)
-    joined = restrict_companies(comments, companies).join(v, list(PERSON), "inner")
+    joined = comments.join(v, list(PERSON), "inner")
     return keep_one(joined.where(F.col("comment_id").isNotNull()), ["comment_id"], comment_order())
 
 
@@ -158,8 +158,8 @@ def reacted_comment_count(reactions: DataFrame, companies: Companies | None = No
         if roster is None:
             raise ValueError("pass companies or the roster to derive the reaction cohort")
         companies = reaction_cohort(roster, reactions, min_per_status, min_quit_reactors)
-    rows = restrict_companies(valid_rows(reactions), companies).where(F.col("comment_id").isNotNull())
-    n = rows.select("comment_id").distinct().agg(F.count(F.lit(1)).alias("n_comments"))
+    rows = valid_rows(reactions).where(F.col("comment_id").isNotNull()).select("company", "comment_id").distinct()
+    n = restrict_companies(rows, companies).select("comment_id").distinct().agg(F.count(F.lit(1)).alias("n_comments"))
     return n
 
 
@@ -177,9 +177,7 @@ def reaction_summary(roster: DataFrame, reactions: DataFrame, companies: Compani
     v = voters(roster, companies)
     # one reaction per (person, comment) first: a partial aggregation, so
     # repeated rows and a very active reactor shrink before the join
-    kept = kept_reaction_flags(
-        restrict_companies(valid_rows(reactions), companies), ["company", "employee", "comment_id"]
-    ).join(v, list(PERSON), "inner")
+    kept = kept_reaction_flags(valid_rows(reactions), ["company", "employee", "comment_id"]).join(v, list(PERSON), "inner")
     has_id = F.col("comment_id").isNotNull()
     per_person = kept.groupBy("stayed", "company", "employee").agg(
         F.count_if(F.col("liked") & has_id).alias("_l"), F.count_if(F.col("disliked") & has_id).alias("_d")

@@ -35,15 +35,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Iterative jobs cut their lineage with ``DataFrame.checkpoint()`` there and
     jobs without an explicit output folder write their tables below it.  Set
-    it to a shared file system when building the session on a cluster.  When
-    it is unset, a folder below ``spark.sql.warehouse.dir`` (the session's
-    shared table location) is used instead and registered as the checkpoint
-    folder; the library never picks a machine-local temporary folder.
+    it to a shared file system when building the session on a cluster; without
+    it a cluster session is refused.  A local session falls back to a folder
+    below ``spark.sql.warehouse.dir``.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
         if not path:
+            if not spark.sparkContext.master.split("[")[0] == "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             warehouse = spark.conf.get("spark.sql.warehouse.dir")
             path = warehouse.rstrip("/") + "/_pulsekit_checkpoints"
             warnings.warn(f"spark.checkpoint.dir is not set; using {path}", stacklevel=2)

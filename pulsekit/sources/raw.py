@@ -79,12 +79,21 @@ def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -
     """Read one raw export with its declared schema.
 
     ``fmt`` is ``"parquet"`` (the default) or ``"csv"`` (with a header row).
-    CSV columns are read as text and converted with ``try_cast``, so a value
-    that cannot be parsed becomes NULL instead of failing the read.
+    CSV columns are read as text, Parquet columns in their stored type.  Where
+    that is not the declared type they are converted with ``try_cast``, so a
+    value that cannot be parsed becomes NULL instead of failing the read.
     """
     schema = RAW_SCHEMAS[table]
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        stored = spark.read.parquet(path)
+        types = dict(zip(stored.columns, (f.dataType for f in stored.schema.fields)))
+
+        def column(f: T.StructField):
+            if f.name not in types:
+                return F.lit(None).cast(f.dataType).alias(f.name)
+            return F.col(f.name) if types[f.name] == f.dataType else F.col(f.name).try_cast(f.dataType).alias(f.name)
+
+        return stored.select(*map(column, schema.fields))
     if fmt == "csv":
         text = spark.read.schema(_text_schema(schema)).option("header", True).csv(path)
         return text.select(

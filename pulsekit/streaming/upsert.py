@@ -8,14 +8,15 @@ when Spark re-runs a micro-batch after a failure, the table ends the same.
 Restarting from the checkpoint therefore neither loses nor double counts rows.
 
 Stored tables are partitioned (by month, or by a hash bucket of the key), and a
-micro-batch rewrites only the partitions it touches: the touched partitions
-are read (partition pruning), merged with the updates, checkpointed, and
-written back with dynamic partition overwrite.  The cost of a batch follows
-the size of what it touches, not the size of the table.
+micro-batch rewrites only the partitions it touches.  Their new content is
+written beside the old one and becomes visible with one small commit file that
+lists which folder holds each partition.  A job that stops at any moment
+leaves the table as the last commit describes it.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Sequence
 from functools import reduce
@@ -23,8 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.operators.storage import child_names
-from pulsekit.session import checkpoint_root
+from pulsekit.operators.storage import child_names, delete_folder, read_text, write_text
 
 N_BUCKETS = 64
 
@@ -58,47 +58,67 @@ class KeyedTable:
         self.keys = list(keys)
         self.partition_by = partition_by
         self.partition_value = partition_value
+        self._made: set[str] = set()
 
     def _with_partition(self, df: DataFrame) -> DataFrame:
         if self.partition_value is None or self.partition_by in df.columns:
             return df
         return df.withColumn(self.partition_by, self.partition_value)
 
+    def _latest(self) -> tuple[int, dict[str, int]]:
+        """The last commit: its number, and the version that holds each partition folder."""
+        done = [int(n[:-5]) for n in child_names(self.spark, f"{self.path}/commits") if n.endswith(".json")]
+        if not done:
+            return 0, {}
+        return max(done), json.loads(read_text(self.spark, f"{self.path}/commits/{max(done):09d}.json"))
+
+    def _folder(self, value) -> str:
+        return f"{self.partition_by}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
     def read(self, partitions: list | None = None) -> DataFrame | None:
-        """The stored rows, optionally only those of the given partition values."""
-        # a dynamic partition overwrite leaves no marker at the root, so look for a partition folder
-        if not any(n.startswith(self.partition_by + "=") for n in child_names(self.spark, self.path)):
+        """The stored rows, optionally only those of the given partition values; None if there are none."""
+        _, versions = self._latest()
+        wanted = versions if partitions is None else [f for f in map(self._folder, partitions) if f in versions]
+        paths = [f"{self.path}/data/version={versions[f]}/{f}" for f in wanted]
+        if not paths:
             return None
-        df = self.spark.read.option("basePath", self.path).parquet(self.path)
-        if partitions is not None:
-            df = df.where(F.col(self.partition_by).isin(partitions))
-        return df
+        return self.spark.read.option("basePath", f"{self.path}/data").parquet(*paths).drop("version")
 
     def upsert(self, updates: DataFrame) -> list:
         """Replace (or insert) the rows of ``updates`` by key; return the touched partition values.
 
-        The touched values are a short list (days of the history, or hash
-        buckets) read to the driver to prune the partitions read and written.
+        The touched values are a short list (months of the history, or hash
+        buckets) read to the driver to choose the partitions read and written.
+        Folders that this object wrote are deleted once they are replaced;
+        those of earlier runs stay on disk, unread.
         """
         updates = self._with_partition(updates)
         touched = [r[0] for r in updates.select(self.partition_by).distinct().collect()]
         if not touched:
             return touched
-        prev = self.read(touched)
-        if prev is None:
-            merged = updates
-        else:
+        number, versions = self._latest()
+        prev, merged = self.read(touched), updates
+        if prev is not None:
             prev = prev.select(*[F.col(f.name).cast(f.dataType) for f in updates.schema.fields])
-            merged = prev.join(updates.select(*self.keys), _null_safe(prev, updates, self.keys), "left_anti")
-            merged = merged.unionByName(updates)
-        checkpoint_root(self.spark)
-        # materialize the merge before its source partitions are overwritten
-        merged = merged.checkpoint()
+            kept = prev.join(updates.select(*self.keys), _null_safe(prev, updates, self.keys), "left_anti")
+            merged = kept.unionByName(updates)
+        number += 1
         # rebalance: few files per partition, and AQE splits a partition that is much larger than the rest
-        (merged.hint("rebalance", self.partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition_by).parquet(self.path))
+        (merged.hint("rebalance", self.partition_by).write.mode("overwrite").partitionBy(self.partition_by)
+         .parquet(f"{self.path}/data/version={number}"))
+        folders = [self._folder(v) for v in touched]
+        self._publish(number, versions | dict.fromkeys(folders, number))
+        for f in folders:
+            old = f"{self.path}/data/version={versions.get(f)}/{f}"
+            if old in self._made:
+                delete_folder(self.spark, old)
+                self._made.remove(old)
+            self._made.add(f"{self.path}/data/version={number}/{f}")
         return touched
 
+    def _publish(self, number: int, versions: dict[str, int]) -> None:
+        write_text(self.spark, f"{self.path}/commits/{number:09d}.json", json.dumps(versions))
+
 
 def touched(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     return batch.select(*keys).distinct()

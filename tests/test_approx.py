@@ -12,7 +12,7 @@ from pulsekit.plans import approx as AP
 from tests.conftest import duck_rows
 
 
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("dataset", ["sf0.1", "odd"])
 def test_distinct_voters_within_five_percent(spark, data_root, dataset):
     base = os.path.join(data_root, dataset)
     exact = {(c, m): n for c, m, n in duck_rows(base, AP.EXACT_DISTINCT_VOTERS_BY_MONTH_SQL)}
@@ -22,7 +22,7 @@ def test_distinct_voters_within_five_percent(spark, data_root, dataset):
         assert abs(got[k] - n) <= 0.05 * n
 
 
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("dataset", ["sf0.1", "odd"])
 def test_quantiles_within_rank_error(spark, data_root, dataset):
     base = os.path.join(data_root, dataset)
     groups = defaultdict(list)
@@ -40,7 +40,7 @@ def test_quantiles_within_rank_error(spark, data_root, dataset):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
 
 
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("dataset", ["sf0.1", "odd"])
 def test_top_reacted_comments(spark, data_root, dataset):
     base = os.path.join(data_root, dataset)
     true = {c: n for c, n in duck_rows(base, AP.EXACT_REACTORS_PER_COMMENT_SQL)}

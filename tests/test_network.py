@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from pulsekit.operators import graph
 from pulsekit.operators.graph import connected_components, pagerank
 from pulsekit.plans import network as N
 from tests.conftest import assert_same_rows, duck_rows, rows_of
@@ -62,15 +63,23 @@ def _brute_pagerank(edges, d=0.85):
     return {x: r[idx[x]] for x in nodes}
 
 
-@pytest.mark.parametrize("bucketed_min_edges", [0, 10**9], ids=["bucketed", "checkpointed"])
-def test_pagerank_matches_power_iteration(spark, bucketed_min_edges):
+def test_long_chain_needs_few_rounds(spark, monkeypatch):
+    rounds, count = [], graph._unfinished
+    monkeypatch.setattr(graph, "_unfinished", lambda pairs: rounds.append(1) or count(pairs))
+    chain = [1, *range(300, 1, -1)]
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long")
+    assert {tuple(r) for r in connected_components(edges).collect()} == {(v, 1) for v in chain}
+    assert len(rounds) < 20
+
+
+def test_pagerank_matches_power_iteration(spark):
     pairs = [(1, 2), (2, 3), (3, 1), (4, 1), (4, 2), (5, 4), (1, 6)]
     weights = [1, 2, 1, 3, 1, 1, 2]
     rows = [(("c", a), ("c", b), w) for (a, b), w in zip(pairs, weights)]
     df = spark.createDataFrame(
         rows, "src struct<company:string,employee:bigint>, dst struct<company:string,employee:bigint>, weight bigint"
     )
-    got = {r.vertex.employee: r.rank for r in pagerank(df, bucketed_min_edges=bucketed_min_edges).collect()}
+    got = {r.vertex.employee: r.rank for r in pagerank(df).collect()}
     want = _brute_pagerank([(a, b, w) for (a, b), w in zip(pairs, weights)])
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for k, v in want.items():

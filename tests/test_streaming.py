@@ -77,6 +77,24 @@ def test_replayed_batch_is_idempotent(spark, scratch_dir):
     assert got == [(1, 10), (2, 25), (3, 30), (4, 40)]
 
 
+def test_stop_before_publishing_loses_nothing(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "t")
+    table = S.KeyedTable(spark, path, ["k"], "bucket", S.key_bucket("k", n=2))
+    table.upsert(spark.createDataFrame([(1, 10), (2, 20), (4, 40)], "k int, v int"))
+    batch = spark.createDataFrame([(2, 25), (3, 30)], "k int, v int")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(table, "_publish", stop)
+    with pytest.raises(RuntimeError):
+        table.upsert(batch)
+    again = S.KeyedTable(spark, path, ["k"], "bucket", S.key_bucket("k", n=2))
+    assert sorted(tuple(r) for r in again.read().select("k", "v").collect()) == [(1, 10), (2, 20), (4, 40)]
+    again.upsert(batch)
+    assert sorted(tuple(r) for r in again.read().select("k", "v").collect()) == [(1, 10), (2, 25), (3, 30), (4, 40)]
+
+
 def test_alerts_stream_equals_batch(spark, data_root, scratch_dir):
     base = os.path.join(data_root, "sf0.01")
     chunks = _split_into_files(spark, base, "votes", scratch_dir, 2)
