@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,9 +101,38 @@ def test_keep_one_is_limited_before_the_shuffle(odd):
     assert plan.count("WindowGroupLimit") >= 2
 
 
-def test_votes_are_reduced_before_the_join(odd):
-    df = V.mean_vote_by_company(odd.roster, odd.votes)
-    assert "partial_count" in _plan(df)
+def test_activity_is_reduced_before_it_is_shuffled_by_company(spark, odd):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [_plan(df) for df in (
+            V.mean_vote_by_company(odd.roster, odd.votes), E.comment_reception(odd.roster, odd.comments),
+            E.vote_to_reaction_funnel(odd.roster, odd.reactions), E.reaction_summary(odd.roster, odd.reactions))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    for plan in plans:
+        lines = plan.splitlines()
+        for i, line in enumerate(lines):
+            if re.search(r"Exchange hashpartitioning\(company(Alias)?#\d+, \d+\)", line):
+                below = " ".join(lines[i + 1:i + 6])
+                assert not re.search(r"FileScan.*(votes|comments|comment_interactions)\.parquet", below)
+
+
+def test_dense_distribution_counts_missing_values_as_zero(spark):
+    # one made-up company in which only stayers vote 4
+    roster = spark.createDataFrame([("a", 1, 1, False), ("a", 2, 1, True)],
+                                   "company string, employee long, num_votes long, stayed boolean")
+    votes = spark.createDataFrame([("a", 1, 1), ("a", 2, 4)], "company string, employee long, vote int")
+    got = {r.vote: (r.mean_pct_quit, r.mean_pct_stay) for r in V.vote_distribution_overall(roster, votes, 1, True).collect()}
+    assert got == {1: (100.0, 0.0), 4: (0.0, 100.0)}
+
+
+def test_text_ids_in_parquet_are_read(spark, scratch_dir):
+    # a made-up export whose ids are text
+    path = os.path.join(scratch_dir, "churn.parquet")
+    spark.createDataFrame([("a", "7", "3", "true"), ("a", "x", None, "false")],
+                          "companyAlias string, employee string, numVotes string, stillExists string").write.parquet(path)
+    assert sorted((r.employee or 0, r.numVotes) for r in read_raw(spark, path, "churn").collect()) == [(0, None), (7, 3)]
 
 
 def test_non_numeric_ids_become_null(spark, scratch_dir):
