@@ -4,6 +4,7 @@ from pulsekit.sources.raw import (
     RAW_SCHEMAS,
     RAW_TABLES,
     Tables,
+    load_reaction_log,
     load_tables,
     normalize,
     normalize_comments,
@@ -17,6 +18,7 @@ __all__ = [
     "RAW_SCHEMAS",
     "RAW_TABLES",
     "Tables",
+    "load_reaction_log",
     "load_tables",
     "normalize",
     "normalize_comments",

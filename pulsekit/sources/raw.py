@@ -28,7 +28,7 @@ from pulsekit.functions.columns import flag_from_text
 # File names of the four raw exports.
 RAW_TABLES = ("churn", "votes", "comments", "comment_interactions")
 
-# Declared schemas of the raw exports, by raw column name.
+# Declared schemas of the raw exports and of the reaction log, by raw column name.
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "churn": T.StructType(
         [
@@ -67,6 +67,14 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
             T.StructField("disliked", T.StringType()),
         ]
     ),
+    "reaction_log": T.StructType(
+        [
+            T.StructField("companyAlias", T.StringType()),
+            T.StructField("employee", T.LongType()),
+            T.StructField("commentId", T.StringType()),
+            T.StructField("reactedAt", T.LongType()),
+        ]
+    ),
 }
 
 
@@ -147,6 +155,12 @@ def normalize_reactions(interactions: DataFrame) -> DataFrame:
     )
 
 
+def load_reaction_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """reaction_log -> company, employee, comment_id, reacted_at (whole seconds since 1970 UTC)."""
+    log = read_raw(spark, os.path.join(base_dir, "reaction_log.parquet"), "reaction_log")
+    return log.toDF("company", "employee", "comment_id", "reacted_at")
+
+
 _NORMALIZERS = {
     "churn": normalize_roster,
     "votes": normalize_votes,
