@@ -92,3 +92,27 @@ def kaplan_meier(subjects: DataFrame, time: str, event: str) -> DataFrame:
         F.col("n_events").cast("bigint").alias("n_events"),
         F.when(ended, F.lit(0.0)).otherwise(product).alias("survival"),
     )
+
+
+def exact_median(values: DataFrame, group: str, value: str, width: float) -> DataFrame:
+    """group, n (values) and median (exact; the mean of the middle two if n is even) of a numeric column.
+
+    Values are counted in ranges of ``width`` first.  Only the ranges that hold
+    the middle are looked at value by value, so no task sees a group's values whole.
+    """
+    counts = values.groupBy(group, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("range", F.floor(F.col("v") / width))
+    run = Window.partitionBy(group).orderBy("range")
+    ranges = counts.groupBy(group, "range").agg(F.sum("n").alias("in_range")).select(
+        group, "range", (F.sum("in_range").over(run) - F.col("in_range")).alias("before"), "in_range",
+        F.sum("in_range").over(Window.partitionBy(group)).alias("total"))
+    low, high = F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1
+    middle = ranges.where((F.col("before") < high) & (F.col("before") + F.col("in_range") >= low)).drop("in_range")
+    found = counts.join(middle, [group, "range"])
+    within = Window.partitionBy(group, "range").orderBy("v")
+    found = found.withColumn("upto", F.col("before") + F.sum("n").over(within)).withColumn("after", F.col("upto") - F.col("n"))
+
+    def at(rank):
+        return F.max(F.when((F.col("after") < rank) & (F.col("upto") >= rank), F.col("v")))
+
+    return found.groupBy(group).agg(F.max("total").alias("n"), ((at(low) + at(high)) / 2).alias("median"))

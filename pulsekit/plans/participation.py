@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from pulsekit.functions.columns import clean_vote, month_start, pct, ratio, utc_day
 from pulsekit.operators.cohorts import PERSON, keep_comment_copy, persons, resolve_status, valid_rows
-from pulsekit.operators.timeline import MICROS_PER_DAY
-from pulsekit.sources.raw import load_tables
+from pulsekit.operators.timeline import MICROS_PER_DAY, exact_median
+from pulsekit.sources.raw import load_reaction_log, load_tables
 
 
 def voting_participation_by_status(roster: DataFrame, votes: DataFrame) -> DataFrame:
@@ -165,6 +165,36 @@ def vote_comment_latency(roster: DataFrame, votes: DataFrame, comments: DataFram
     )
 
 
+def vote_reaction_latency(roster: DataFrame, votes: DataFrame, reaction_log: DataFrame) -> DataFrame:
+    """By status: how many votes are followed by reactions to comments, and after how long.
+
+    A reaction belongs to its person's latest vote at or before it.  Votes and
+    reactions are put in one timeline per person, so they are sorted once and
+    never multiplied.  Repeated rows count once.
+    Output: stayed, n_votes, n_followed, pct_followed, n_reactions, median_seconds.
+    """
+    voted = votes.where(clean_vote()).select(
+        *PERSON, F.unix_micros("vote_date").alias("t"), F.lit(None).cast("string").alias("comment_id")).where(
+            "t IS NOT NULL").distinct()
+    reacted = valid_rows(reaction_log).where("comment_id IS NOT NULL AND reacted_at IS NOT NULL").select(
+        *PERSON, (F.col("reacted_at") * 1_000_000).alias("t"), "comment_id").distinct()
+    is_vote = F.col("comment_id").isNull()
+    so_far = Window.partitionBy(*PERSON).orderBy("t", F.when(is_vote, 0).otherwise(1)).rowsBetween(
+        Window.unboundedPreceding, 0)
+    timeline = voted.unionByName(reacted).withColumn("voted_at", F.max(F.when(is_vote, F.col("t"))).over(so_far))
+    # one row per vote and seconds from it to a reaction; the vote itself has none
+    spans = timeline.where("voted_at IS NOT NULL").withColumn(
+        "seconds", F.when(~is_vote, (F.col("t") - F.col("voted_at")) / 1e6))
+    spans = spans.join(persons(roster).where("stayed IS NOT NULL"), list(PERSON))
+    per_vote = spans.groupBy(*PERSON, "stayed", "voted_at").agg(F.count("seconds").alias("n"))
+    totals = per_vote.groupBy("stayed").agg(
+        F.count(F.lit(1)).alias("n_votes"), F.count_if(F.col("n") > 0).alias("n_followed"), F.sum("n").alias("n_reactions"))
+    medians = exact_median(spans.where("seconds IS NOT NULL"), "stayed", "seconds", 60.0).drop("n")
+    return totals.join(medians, "stayed", "left").select(
+        "stayed", "n_votes", "n_followed", pct("n_followed", "n_votes").alias("pct_followed"), "n_reactions",
+        F.col("median").alias("median_seconds"))
+
+
 def run_voting_participation_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load_tables(spark, base_dir)
     return voting_participation_by_status(t.roster, t.votes)
@@ -184,6 +214,10 @@ def run_vote_comment_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load_tables(spark, base_dir)
     return vote_comment_latency(t.roster, t.votes, t.comments)
 
+def run_vote_reaction_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return vote_reaction_latency(t.roster, t.votes, load_reaction_log(spark, base_dir))
+
 
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results.
@@ -272,3 +306,19 @@ SELECT s.stayed, CAST(count(*) AS BIGINT) AS n_person_days, avg(h) AS mean_laten
        100.0::DOUBLE * count(*) FILTER (WHERE h >= 0) / count(*) AS pct_comment_after_vote
 FROM d JOIN {_STATUS} s USING (companyAlias, employee) GROUP BY 1
 """
+
+VOTE_REACTION_LATENCY_SQL = """
+WITH p AS (SELECT companyAlias AS c, employee AS e, NOT coalesce(bool_or(stillExists = 'false'), false) AS stayed
+           FROM churn WHERE employee > 0 AND companyAlias IS NOT NULL GROUP BY 1, 2
+           HAVING bool_or(stillExists = 'false') OR bool_or(stillExists = 'true')),
+v AS (SELECT DISTINCT stayed, c, e, voteDate AS t FROM votes JOIN p ON companyAlias = c AND employee = e WHERE vote BETWEEN 1 AND 4),
+r AS (SELECT DISTINCT c, e, commentId, make_timestamp(reactedAt * 1000000) AS t FROM reaction_log
+      JOIN p ON companyAlias = c AND employee = e WHERE commentId IS NOT NULL AND reactedAt IS NOT NULL),
+j AS (SELECT v.stayed, v.c, v.e, v.t AS voted, (epoch_us(r.t) - epoch_us(v.t)) / 1e6 AS seconds
+      FROM r ASOF JOIN v ON r.c = v.c AND r.e = v.e AND r.t >= v.t),
+n AS (SELECT stayed, count(*) AS n_votes FROM v GROUP BY 1),
+f AS (SELECT stayed, count(DISTINCT (c, e, voted)) AS n_followed, count(*) AS n_reactions, median(seconds) AS median_seconds
+      FROM j GROUP BY 1)
+SELECT stayed, n_votes, coalesce(n_followed, 0) AS n_followed, 100.0::DOUBLE * coalesce(n_followed, 0) / n_votes AS pct_followed,
+       coalesce(n_reactions, 0) AS n_reactions, median_seconds FROM n LEFT JOIN f USING (stayed)
+"""

@@ -17,6 +17,7 @@ dropping, merging or reordering rows:
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,36 +79,34 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def _text_schema(schema: T.StructType) -> T.StructType:
-    """The same columns, all read as text (for CSV exports)."""
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-
-
 def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw export with its declared schema.
 
-    ``fmt`` is ``"parquet"`` (the default) or ``"csv"`` (with a header row).
-    CSV columns are read as text, Parquet columns in their stored type.  Where
-    that is not the declared type they are converted with ``try_cast``, so a
-    value that cannot be parsed becomes NULL instead of failing the read.
+    ``fmt`` is ``"parquet"`` (the default) or ``"csv"``: comma-separated text
+    with a header row, in which quoted values may hold commas, line breaks and
+    doubled quotes.  An empty value is NULL, a quoted empty one is an empty
+    text.  Where a column's stored type is not the declared type it is
+    converted with ``try_cast``, so a value that cannot be parsed becomes NULL
+    instead of failing the read.  A missing column is NULL.
     """
     schema = RAW_SCHEMAS[table]
     if fmt == "parquet":
         stored = spark.read.parquet(path)
-        types = dict(zip(stored.columns, (f.dataType for f in stored.schema.fields)))
-
-        def column(f: T.StructField):
-            if f.name not in types:
-                return F.lit(None).cast(f.dataType).alias(f.name)
-            return F.col(f.name) if types[f.name] == f.dataType else F.col(f.name).try_cast(f.dataType).alias(f.name)
-
-        return stored.select(*map(column, schema.fields))
-    if fmt == "csv":
-        text = spark.read.schema(_text_schema(schema)).option("header", True).csv(path)
-        return text.select(
-            *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
-        )
-    raise ValueError(f"unsupported format {fmt!r}")
+    elif fmt == "csv":
+        empty = uuid.uuid4().hex  # the reader can't return an empty text itself
+        stored = spark.read.options(header=True, multiLine=True, escape='"', lineSep="\n", emptyValue=empty).csv(path)
+        stored = stored.select(*(F.when(F.col(f"`{c}`") != empty, F.col(f"`{c}`")).when(F.col(f"`{c}`") == empty, "").alias(c)
+                                 for c in stored.columns))
+    else:
+        raise ValueError(f"unsupported format {fmt!r}")
+    types = dict(zip(stored.columns, (f.dataType for f in stored.schema.fields)))
+
+    def column(f: T.StructField):
+        if f.name not in types:
+            return F.lit(None).cast(f.dataType).alias(f.name)
+        return F.col(f.name) if types[f.name] == f.dataType else F.col(f.name).try_cast(f.dataType).alias(f.name)
+
+    return stored.select(*map(column, schema.fields))
 
 
 def normalize_roster(churn: DataFrame) -> DataFrame:

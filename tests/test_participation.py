@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from statistics import median
 
 import pytest
 
+from pulsekit.operators.timeline import exact_median
 from pulsekit.plans import participation as P
 from tests.conftest import assert_same_rows, duck_rows, rows_of
 
@@ -14,6 +16,7 @@ CASES = [
     ("pre_exit_participation_trend", P.run_pre_exit_participation_trend, P.PRE_EXIT_PARTICIPATION_TREND_SQL),
     ("company_engagement_trend", P.run_company_engagement_trend, P.COMPANY_ENGAGEMENT_TREND_SQL),
     ("vote_comment_latency", P.run_vote_comment_latency, P.VOTE_COMMENT_LATENCY_SQL),
+    ("vote_reaction_latency", P.run_vote_reaction_latency, P.VOTE_REACTION_LATENCY_SQL),
 ]
 
 
@@ -24,3 +27,11 @@ def test_matches_sql(spark, data_root, dataset, name, run, sql):
     expected = duck_rows(base, sql)
     assert expected
     assert_same_rows(rows_of(run(spark, base)), expected)
+
+
+def test_exact_median(spark):
+    groups = {"a": [5.0], "b": [1.0, 900.0], "c": [3.0, 3.0, 70.0, 71.0, 500.0], "d": [59.0, 60.0, 61.0, 200.0]}
+    rows = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g string, v double")
+    rows = rows.withColumnRenamed("v", "value")
+    got = {r.g: (r.n, r.median) for r in exact_median(rows, "g", "value", 60.0).collect()}
+    assert got == {g: (len(vs), median(vs)) for g, vs in groups.items()}
