@@ -4,7 +4,8 @@ Prose in a language splits into pieces of a typical length.  Junk such as
 symbol noise, shouting or word lists splits into shorter or more uniform
 pieces, or falls back to bytes.  Three measures show it: characters per
 token, share of byte-fallback tokens and entropy of the tokens.  The bands
-that they have to stay in are fitted for each language over all documents.
+that they have to stay in are fitted over all documents, for each language
+and length class, because the entropy of a text grows with its length.
 """
 
 from __future__ import annotations
@@ -30,21 +31,20 @@ from pulsekit.session import checkpoint_root
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 #: Words in a window that repeats, least number of words, and the share of repeated words that fails a text.
 WINDOW, LEAST_WORDS, REPEATED_PERCENT = 8, 20, 30
-#: How many typical deviations from its language's median a text may lie.
-DEVIATIONS = 6.0
-#: Short texts scatter more; at this many tokens the variance is twice that of a long text.
-SCATTER_TOKENS = 600
-#: Least width of a band as a share of the median, for languages with few or equal documents.
+#: How many median absolute deviations a measure may lie on the wrong side of its median, and least such width as a
+#: share of the median.  An address or a key lowers the characters per token of a sound text, hence the wider band.
+BANDS = {"chars_per_token": 10.0, "byte_share": 10.0, "token_entropy": 5.0}
 LEAST_WIDTH = 0.05
-#: Entropy is compared with that of this many equally frequent tokens, or of as many as the text has.
-TYPICAL_TOKENS = 1024
+#: Any text may have this share of byte tokens.
+HARMLESS_BYTES = 0.1
+#: Length classes for each doubling of the number of tokens.
+CLASSES = 2
 
 _AFTER_WORD = re.compile(r"(?<=[^ ]) ")
 
-MEASURES = ("chars_per_token", "byte_share", "entropy_gap")
 _SCHEMA = ("doc_id long, text_hash long, lang string, n_words long, word_chars long, n_symbols long, "
            "n_dup_lines long, n_repeat_words long, n_tokens long, chars_per_token double, byte_share double, "
-           "token_entropy double, entropy_gap double")
+           "token_entropy double")
 
 
 @lru_cache(maxsize=1)
@@ -113,8 +113,7 @@ def _measure(file: str):
                 rows.append((
                     doc_id, text_hash, lang, len(found), sum(map(len, found)), len(SYMBOLS.findall(text)),
                     repeated_lines(text), repeated_words(found), n, len(text) / n if n else 0.0,
-                    float(is_byte[tokens].mean()) if n else 0.0, entropy,
-                    log2(min(n, TYPICAL_TOKENS)) - entropy if n else 0.0))
+                    float(is_byte[tokens].mean()) if n else 0.0, entropy))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in _SCHEMA.split(", ")])
 
     return run
@@ -131,11 +130,11 @@ def judged(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     piece_bpe_32k.model in the folder that TOKENIZER_DIR names.  A text fails
     the basic rules (base_failed) with fewer than 20 words or over 30% of
     words in repeated 8-word windows; null counts as empty.  Other texts are
-    rejected if a measure lies outside the band of their language: the median
-    of the language's documents that pass the basic rules, plus or minus six
-    times the median absolute deviation, wider for short texts.  More
-    characters per token than the median never reject, nor do fewer byte
-    tokens.  Documents without a language have a band of their own.
+    rejected if a measure lies outside the band of their language and length:
+    fewer characters per token, a lower token entropy or a larger share of
+    byte tokens than the median of such documents that pass the basic rules,
+    by more than ``BANDS`` median absolute deviations.  The other directions
+    never reject.  Documents without a language have bands of their own.
     """
     checkpoint_root(docs.sparkSession)
     file = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -143,27 +142,28 @@ def judged(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
         _measure(file), _SCHEMA).withColumn("base_failed", F.expr(
             f"n_words < {LEAST_WORDS} OR 100 * n_repeat_words > {REPEATED_PERCENT} * n_words")).checkpoint()
 
-    measured = measured.withColumn("language", F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")))
-    total = measured.count()
+    length = F.floor(CLASSES * F.log2(F.greatest("n_tokens", F.lit(1))))
+    measured = measured.withColumn("language", F.coalesce(F.concat(F.lit("="), "lang"), F.lit(""))).withColumn("length", length)
+    total, like = measured.count(), ["language", "length"]
     sound = measured.where("NOT base_failed")
-    middle = sound.groupBy("language").agg(
-        F.count(F.lit(1)).alias("rows"), *(_median(m).alias(f"{m}_mid") for m in MEASURES))
-    bands = join_unique(sound, middle, ["language"], total).groupBy("language").agg(
-        *(F.first(f"{m}_mid").alias(f"{m}_mid") for m in MEASURES),
-        *(_median(F.abs(F.col(m) - F.col(f"{m}_mid"))).alias(f"{m}_dev") for m in MEASURES))
-    bands = bands.join(measured.groupBy("language").agg(F.count(F.lit(1)).alias("rows")), "language")
-    scatter = F.sqrt(1 + SCATTER_TOKENS / F.greatest("n_tokens", F.lit(1)))
-
-    def beyond(measure: str) -> F.Column:
-        width = F.greatest(DEVIATIONS * F.col(f"{measure}_dev"), LEAST_WIDTH * F.col(f"{measure}_mid"), F.lit(1e-3))
-        return (F.col(measure) - F.col(f"{measure}_mid")) / (width * scatter)
-
-    low, bytes_, gap = beyond("chars_per_token"), beyond("byte_share"), beyond("entropy_gap")
-    out = join_unique(measured, bands, ["language"], total, "left")
-    fits = F.coalesce((low >= -1) & ((bytes_ <= 1) | (F.col("byte_share") < 0.1)) & (gap <= 1), F.lit(True))
+    middle = sound.groupBy(like).agg(F.count(F.lit(1)).alias("rows"), *(_median(m).alias(f"{m}_mid") for m in BANDS))
+    bands = join_unique(sound, middle, like, total).groupBy(like).agg(
+        *(F.first(f"{m}_mid").alias(f"{m}_mid") for m in BANDS),
+        *(_median(F.abs(F.col(m) - F.col(f"{m}_mid"))).alias(f"{m}_dev") for m in BANDS))
+    bands = bands.join(measured.groupBy(like).agg(F.count(F.lit(1)).alias("rows")), like)
+
+    def width(measure: str) -> F.Column:
+        return F.greatest(BANDS[measure] * F.col(f"{measure}_dev"), LEAST_WIDTH * F.col(f"{measure}_mid"))
+
+    def least(measure: str) -> F.Column:
+        return F.col(measure) >= F.col(f"{measure}_mid") - width(measure)
+
+    out = join_unique(measured, bands, like, total, "left")
+    most_bytes = F.greatest(F.col("byte_share_mid") + width("byte_share"), F.lit(HARMLESS_BYTES))
+    fits = F.coalesce(least("chars_per_token") & least("token_entropy") & (F.col("byte_share") <= most_bytes), F.lit(True))
     return out.withColumn("kept", ~F.col("base_failed") & fits).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "lang", "n_tokens", "chars_per_token", "byte_share", "token_entropy", "entropy_gap", "text_hash")
+        "lang", "n_tokens", "chars_per_token", "byte_share", "token_entropy", "text_hash")
 
 
 def well_formed(docs: DataFrame, **options) -> DataFrame:

@@ -169,3 +169,11 @@ def test_revisits(spark):
     got = {r.record_id: r for r in revisits.resolved(df.withColumn("captured_at", F.timestamp_seconds("s"))).collect()}
     assert {i: r.outcome for i, r in got.items()} == {2: "resolved", 3: "validators differ", 4: "no response", 5: "no response"}
     assert got[2].refers_to == 1 and got[2].digest == "c1" and got[2].headers == {"etag": "1", "date": "d2"}
+
+
+def test_quality_bands_reject_noise_of_any_length(spark):
+    noise = [" ".join(w + "%&$#"[i % 4] * 3 for i, w in enumerate(_prose(900 + n, 60 + 20 * n).split())) for n in range(12)]
+    sound = [_prose(n, 60 + 3 * n) for n in range(120)]
+    rows = tokenizer_quality.judged(_docs(spark, [(i, t, "en", "a") for i, t in enumerate(sound + noise)])).collect()
+    assert not any(r.kept for r in rows if r.doc_id >= len(sound))
+    assert sum(r.kept for r in rows if r.doc_id < len(sound)) >= 118
