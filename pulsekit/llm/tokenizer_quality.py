@@ -134,7 +134,8 @@ def judged(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     fewer characters per token, a lower token entropy or a larger share of
     byte tokens than the median of such documents that pass the basic rules,
     by more than ``BANDS`` median absolute deviations.  The other directions
-    never reject.  Documents without a language have bands of their own.
+    never reject.  Documents without a language have bands of their own.  If
+    most texts of a language and length are noise, they pass as typical.
     """
     checkpoint_root(docs.sparkSession)
     file = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

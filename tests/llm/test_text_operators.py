@@ -173,7 +173,7 @@ def test_revisits(spark):
 
 def test_quality_bands_reject_noise_of_any_length(spark):
     noise = [" ".join(w + "%&$#"[i % 4] * 3 for i, w in enumerate(_prose(900 + n, 60 + 20 * n).split())) for n in range(12)]
-    sound = [_prose(n, 60 + 3 * n) for n in range(120)]
+    sound = [_prose(n, 60 + 10 * n) for n in range(120)]  # of all lengths that the noise has in tokens
     rows = tokenizer_quality.judged(_docs(spark, [(i, t, "en", "a") for i, t in enumerate(sound + noise)])).collect()
     assert not any(r.kept for r in rows if r.doc_id >= len(sound))
     assert sum(r.kept for r in rows if r.doc_id < len(sound)) >= 118
