@@ -1,8 +1,8 @@
 """The whole turnover report as one job: every result written under its own name.
 
 The raw exports are read and normalized once (written as analysis tables),
-the company selections are computed once and written first, and every
-analysis then reads those stored tables.  Each result is written with
+the company selections and each person's vote counts are computed once and
+written first, and every analysis then reads those stored tables.  Each result is written with
 overwrite, and a manifest listing all results is written last, so a rerun
 after a stop replaces any partial output.
 """
@@ -20,7 +20,7 @@ from pulsekit.plans import engagement as E
 from pulsekit.plans import roster as R
 from pulsekit.plans import votes as V
 from pulsekit.plans.ingest import ingest_raw_tables, load_ingested
-from pulsekit.plans.scorecard import turnover_scorecard
+from pulsekit.plans.scorecard import scorecard_of
 from pulsekit.session import scratch_folder
 
 # Which results hold the data behind the report's figures.
@@ -50,8 +50,9 @@ def turnover_report(spark: SparkSession, base_dir: str, out_dir: str, min_per_st
                     parallel_jobs: int = 4) -> DataFrame:
     """Run every analysis of the report with default parameters and write each result.
 
-    The company selections are written first; the other results, which only
-    read stored tables, run as up to ``parallel_jobs`` concurrent Spark jobs.
+    The company selections and vote counts are written first; the other
+    results, which only read stored tables, run as up to ``parallel_jobs``
+    concurrent Spark jobs.  The scorecard comes last, from stored results.
 
     Output: result_name, n_rows (rows written), one row per result; also
     written as ``<out_dir>/_manifest``.
@@ -72,6 +73,8 @@ def turnover_report(spark: SparkSession, base_dir: str, out_dir: str, min_per_st
     eligible = save("eligible_companies", R.eligible_companies(t.roster, k))
     c_cohort = save("comment_cohort", E.comment_cohort(t.roster, t.comments, k))
     r_cohort = save("reaction_cohort", E.reaction_cohort(t.roster, t.reactions, k))
+    write_table(V.eligible_people_votes(t.roster, t.votes, k), os.path.join(inputs, "people_votes"))
+    counted = spark.read.parquet(os.path.join(inputs, "people_votes"))
     # The remaining results are independent Spark jobs; submitting a few at a
     # time keeps the executors busy while small jobs schedule and commit.
     jobs = [
@@ -85,11 +88,11 @@ def turnover_report(spark: SparkSession, base_dir: str, out_dir: str, min_per_st
         ("status_share_by_company", lambda: R.status_share_by_company(t.roster, k)),
         ("companies_without_leavers", lambda: R.companies_without_leavers(t.roster)),
         ("duplicate_profile", lambda: R.duplicate_profile(t.roster, t.comments, t.reactions)),
-        ("mean_vote_by_company", lambda: V.mean_vote_by_company(t.roster, t.votes, k)),
-        ("vote_distribution_by_company", lambda: V.vote_distribution_by_company(t.roster, t.votes, k)),
-        ("vote_distribution_overall", lambda: V.vote_distribution_overall(t.roster, t.votes, k)),
-        ("mean_vote_overall", lambda: V.mean_vote_overall(t.roster, t.votes, k)),
-        ("vote_share_gap", lambda: V.vote_share_gap(t.roster, t.votes, k)),
+        ("mean_vote_by_company", lambda: V.mean_vote_by_company(t.roster, t.votes, k, people_votes=counted)),
+        ("vote_distribution_by_company", lambda: V.vote_distribution_by_company(t.roster, t.votes, k, people_votes=counted)),
+        ("vote_distribution_overall", lambda: V.vote_distribution_overall(t.roster, t.votes, k, people_votes=counted)),
+        ("mean_vote_overall", lambda: V.mean_vote_overall(t.roster, t.votes, k, people_votes=counted)),
+        ("vote_share_gap", lambda: V.vote_share_gap(t.roster, t.votes, k, people_votes=counted)),
         ("commenter_count", lambda: E.commenter_count(t.comments)),
         ("reactor_count", lambda: E.reactor_count(t.reactions)),
         ("comment_multiplicity", lambda: E.comment_multiplicity(t.comments)),
@@ -101,11 +104,12 @@ def turnover_report(spark: SparkSession, base_dir: str, out_dir: str, min_per_st
         ("reacted_comment_count", lambda: E.reacted_comment_count(t.reactions, r_cohort)),
         ("reaction_summary", lambda: E.reaction_summary(t.roster, t.reactions, r_cohort)),
         ("participation_rates", lambda: E.participation_rates(t.roster, t.comments, t.reactions)),
-        ("turnover_scorecard", lambda: turnover_scorecard(t.roster, t.votes, t.comments, t.reactions, k)),
     ]
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
         for f in [pool.submit(lambda n=n, build=build: save(n, build())) for n, build in jobs]:
             f.result()
+    save("turnover_scorecard", scorecard_of(*(spark.read.parquet(os.path.join(out_dir, n)) for n in (
+        "mean_vote_overall", "vote_to_comment_funnel", "vote_to_reaction_funnel", "comment_reception", "reaction_summary"))))
     manifest = spark.createDataFrame([(n, counts[n]) for n in REPORT_RESULTS], "result_name string, n_rows bigint")
     write_table(manifest.coalesce(1), os.path.join(out_dir, "_manifest"))
     return spark.read.parquet(os.path.join(out_dir, "_manifest"))

@@ -6,6 +6,7 @@ import os
 
 from pulsekit.plans import engagement as E
 from pulsekit.plans import roster as R
+from pulsekit.plans import scorecard as S
 from pulsekit.plans import votes as V
 from pulsekit.plans.report import FIGURE_TABLES, REPORT_RESULTS, turnover_report
 from tests.conftest import assert_same_rows, duck_rows, rows_of
@@ -18,14 +19,8 @@ def test_report_writes_all_results(spark, data_root, scratch_dir):
     assert set(FIGURE_TABLES.values()) <= set(manifest)
     for name in REPORT_RESULTS:
         assert spark.read.parquet(os.path.join(scratch_dir, name)).count() == manifest[name]
-    checks = {
-        "status_by_company": R.STATUS_BY_COMPANY_SQL,
-        "vote_distribution_overall": V.VOTE_DISTRIBUTION_OVERALL_SQL,
-        "reaction_summary": E.REACTION_SUMMARY_SQL,
-        "comment_reception": E.COMMENT_RECEPTION_SQL,
-        "duplicate_profile": R.DUPLICATE_PROFILE_SQL,
-    }
-    for name, sql in checks.items():
+    for name in REPORT_RESULTS:
+        sql = next(getattr(m, f"{name.upper()}_SQL") for m in (R, V, E, S) if hasattr(m, f"{name.upper()}_SQL"))
         assert_same_rows(rows_of(spark.read.parquet(os.path.join(scratch_dir, name))), duck_rows(base, sql))
     # a rerun into the same folder replaces the output
     again = {r.result_name: r.n_rows for r in turnover_report(spark, base, scratch_dir).collect()}
