@@ -1,20 +1,22 @@
-"""Writing result tables so that a rerun after a stop replaces partial output.
+"""Writing result tables without ever replacing a folder that is already there.
 
-Tables are Parquet folders written with ``mode("overwrite")``.  A keyed
+Tables are Parquet folders; writing to an existing one is an error.  A keyed
 table that is merged into repeatedly is kept as numbered versions: each merge
-writes the next version folder completely and then a small commit file, so a
-reader never sees a half-written version and a merge interrupted before its
-commit is simply redone.
+writes a new folder completely and then a small commit file that names it, so
+a reader never sees a half-written version and a merge interrupted before its
+commit is simply redone beside what the first attempt left.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d{9})$")
+_RUN = re.compile(r"^run-\d{6,}$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -47,13 +49,13 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file so that readers see all of it or nothing."""
+    """Write a new small text file so that readers see all of it or nothing."""
     fs, target = _fs(spark, path)
-    _, part = _fs(spark, f"{path}.part")
+    _, part = _fs(spark, f"{path}.{uuid.uuid4().hex[:12]}.part")
     stream = fs.create(part, True)
     stream.write(bytearray(text.encode()))
     stream.close()
-    if not fs.rename(part, target):
+    if fs.exists(target) or not fs.rename(part, target):
         raise OSError(f"could not publish {path}")
 
 
@@ -64,8 +66,21 @@ def delete_folder(spark: SparkSession, path: str) -> None:
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Write a result table, replacing whatever a previous (possibly partial) run left."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a result table to a new folder; an existing one is an error."""
+    df.write.parquet(path)
+
+
+def new_run(spark: SparkSession, path: str) -> str:
+    """A new numbered folder below ``path`` for all results of one run of a job."""
+    numbers = [int(n[4:]) for n in child_names(spark, path) if _RUN.match(n)]
+    return os.path.join(path, f"run-{max(numbers, default=0) + 1:06d}")
+
+
+def latest_run(spark: SparkSession, path: str, last_table: str) -> str | None:
+    """The newest run below ``path`` that got as far as writing ``last_table``, or None."""
+    runs = sorted((n for n in child_names(spark, path) if _RUN.match(n)), reverse=True)
+    done = (os.path.join(path, n) for n in runs if path_exists(spark, os.path.join(path, n, last_table, "_SUCCESS")))
+    return next(done, None)
 
 
 class VersionedTable:
@@ -99,16 +114,17 @@ class VersionedTable:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(os.path.join(self.path, f"v{v:09d}"))
+        folder = os.path.join(self.path, f"v{v:09d}")
+        return reader.parquet(os.path.join(folder, read_text(self.spark, os.path.join(folder, "_COMMITTED"))))
 
     def commit(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as the given (or next) version and mark it committed."""
+        """Write ``df`` as the given (or next) version and mark it committed; a committed version stays as it is."""
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
-        target = os.path.join(self.path, f"v{version:09d}")
-        df.write.mode("overwrite").parquet(target)
-        fs, _ = _fs(self.spark, target)
-        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target, "_COMMITTED")
-        fs.create(marker, True).close()
+        elif version in self._committed():
+            return version
+        folder, attempt = os.path.join(self.path, f"v{version:09d}"), f"data-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(os.path.join(folder, attempt))
+        write_text(self.spark, os.path.join(folder, "_COMMITTED"), attempt)
         return version

@@ -1,7 +1,7 @@
 """Getting the raw exports into analysis shape: ingest, validate, deduplicate, merge.
 
-These jobs write tables.  Each takes an output folder; writes replace what a
-previous run left, so a rerun after a stop is safe.
+These jobs write tables.  Each takes an output folder and never replaces a
+table in it; a rerun after a stop takes a new folder.
 """
 
 from __future__ import annotations
@@ -324,9 +324,8 @@ def roster_snapshot_upsert(spark: SparkSession, churn_raw: DataFrame, table_path
     """
     table = VersionedTable(spark, table_path)
     merged = merge_latest_state(table.read(SNAPSHOT_SCHEMA), snapshot_rows(churn_raw))
-    version = table.commit(merged)
-    state = spark.read.schema(SNAPSHOT_SCHEMA).parquet(os.path.join(table_path, f"v{version:09d}"))
-    return state.select("company", "employee", "stayed", "num_votes", "last_participation")
+    table.commit(merged)
+    return table.read(SNAPSHOT_SCHEMA).select("company", "employee", "stayed", "num_votes", "last_participation")
 
 
 # ---------------------------------------------------------------------------

@@ -133,7 +133,7 @@ def churn_risk_by_month(features: DataFrame, out_dir: str) -> DataFrame:
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-5)])
     path = os.path.join(out_dir, "monthly_risk_model")
-    pipeline.fit(data.where("NOT held_out")).write().overwrite().save(path)
+    pipeline.fit(data.where("NOT held_out")).write().save(path)
     scored = PipelineModel.load(path).transform(data).withColumn("risk", vector_to_array("probability")[1])
     test = scored.where("held_out")
     n, n_left, mean_risk = test.agg(F.count(F.lit(1)), F.count_if("left_in_month"), F.avg("risk")).first()

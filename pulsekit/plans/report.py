@@ -2,9 +2,9 @@
 
 The raw exports are read and normalized once (written as analysis tables),
 the company selections and each person's vote counts are computed once and
-written first, and every analysis then reads those stored tables.  Each result is written with
-overwrite, and a manifest listing all results is written last, so a rerun
-after a stop replaces any partial output.
+written first, and every analysis then reads those stored tables.  Each run writes to a folder of its
+own and ends with a manifest of all results, so a rerun after a stop takes the
+place of partial output without deleting anything.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.operators.storage import write_table
+from pulsekit.operators.storage import latest_run, new_run, write_table
 from pulsekit.plans import engagement as E
 from pulsekit.plans import roster as R
 from pulsekit.plans import votes as V
@@ -55,8 +55,10 @@ def turnover_report(spark: SparkSession, base_dir: str, out_dir: str, min_per_st
     concurrent Spark jobs.  The scorecard comes last, from stored results.
 
     Output: result_name, n_rows (rows written), one row per result; also
-    written as ``<out_dir>/_manifest``.
+    written as ``_manifest`` beside the results.  ``report_folder`` tells where
+    the latest complete run below ``out_dir`` is.
     """
+    out_dir = new_run(spark, out_dir)
     inputs = os.path.join(out_dir, "_inputs")
     ingest_raw_tables(spark, base_dir, inputs)
     t = load_ingested(spark, inputs)
@@ -115,5 +117,10 @@ def turnover_report(spark: SparkSession, base_dir: str, out_dir: str, min_per_st
     return spark.read.parquet(os.path.join(out_dir, "_manifest"))
 
 
+def report_folder(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder with the results of the latest complete run, each under its own name."""
+    return latest_run(spark, out_dir, "_manifest")
+
+
 def run_turnover_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return turnover_report(spark, base_dir, scratch_folder(spark, "turnover-report"))

@@ -102,9 +102,11 @@ class KeyedTable:
             prev = prev.select(*[F.col(f.name).cast(f.dataType) for f in updates.schema.fields])
             kept = prev.join(updates.select(*self.keys), _null_safe(prev, updates, self.keys), "left_anti")
             merged = kept.unionByName(updates)
-        number += 1
+        # a run that stopped before its commit may have left a folder with the next number
+        written = [int(n[8:]) for n in child_names(self.spark, f"{self.path}/data") if n.startswith("version=")]
+        number = max([number, *written]) + 1
         # rebalance: few files per partition, and AQE splits a partition that is much larger than the rest
-        (merged.hint("rebalance", self.partition_by).write.mode("overwrite").partitionBy(self.partition_by)
+        (merged.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
          .parquet(f"{self.path}/data/version={number}"))
         folders = [self._folder(v) for v in touched]
         self._publish(number, versions | dict.fromkeys(folders, number))

@@ -8,7 +8,7 @@ from pulsekit.plans import engagement as E
 from pulsekit.plans import roster as R
 from pulsekit.plans import scorecard as S
 from pulsekit.plans import votes as V
-from pulsekit.plans.report import FIGURE_TABLES, REPORT_RESULTS, turnover_report
+from pulsekit.plans.report import FIGURE_TABLES, REPORT_RESULTS, report_folder, turnover_report
 from tests.conftest import assert_same_rows, duck_rows, rows_of
 
 
@@ -17,11 +17,14 @@ def test_report_writes_all_results(spark, data_root, scratch_dir):
     manifest = {r.result_name: r.n_rows for r in turnover_report(spark, base, scratch_dir).collect()}
     assert set(manifest) == set(REPORT_RESULTS) and len(REPORT_RESULTS) == 30
     assert set(FIGURE_TABLES.values()) <= set(manifest)
+    first = report_folder(spark, scratch_dir)
     for name in REPORT_RESULTS:
-        assert spark.read.parquet(os.path.join(scratch_dir, name)).count() == manifest[name]
+        assert spark.read.parquet(os.path.join(first, name)).count() == manifest[name]
     for name in REPORT_RESULTS:
         sql = next(getattr(m, f"{name.upper()}_SQL") for m in (R, V, E, S) if hasattr(m, f"{name.upper()}_SQL"))
-        assert_same_rows(rows_of(spark.read.parquet(os.path.join(scratch_dir, name))), duck_rows(base, sql))
-    # a rerun into the same folder replaces the output
+        assert_same_rows(rows_of(spark.read.parquet(os.path.join(first, name))), duck_rows(base, sql))
+    # a run that stopped early doesn't count, and a rerun takes the place of the results before it
+    os.makedirs(os.path.join(scratch_dir, "run-000002", "churn_rate"))
+    assert report_folder(spark, scratch_dir) == first
     again = {r.result_name: r.n_rows for r in turnover_report(spark, base, scratch_dir).collect()}
-    assert again == manifest
+    assert again == manifest and report_folder(spark, scratch_dir).endswith("run-000003")
