@@ -4,8 +4,10 @@ Prose in a language splits into pieces of a typical length.  Junk such as
 symbol noise, shouting or word lists splits into shorter or more uniform
 pieces, or falls back to bytes.  Three measures show it: characters per
 token, share of byte-fallback tokens and entropy of the tokens.  The bands
-that they have to stay in are fitted over all documents, for each language
-and length class, because the entropy of a text grows with its length.
+that they have to stay in are fitted over all different texts, for each
+language and length class, because the entropy of a text grows with its length.
+Neighbouring classes have a say in each band, so that a class of few texts, or
+one full of near copies, isn't judged by itself.
 """
 
 from __future__ import annotations
@@ -39,6 +41,12 @@ LEAST_WIDTH = 0.05
 HARMLESS_BYTES = 0.1
 #: Length classes for each doubling of the number of tokens.
 CLASSES = 2
+#: One more than the class of the longest text that a row can hold.
+LENGTHS = 31 * CLASSES + 1
+#: No length class weighs more than so many different texts.
+ENOUGH = 30
+#: A band rests on the nearest length classes that together weigh as much as so many full ones.
+NEAR_CLASSES = 5
 
 _AFTER_WORD = re.compile(r"(?<=[^ ]) ")
 
@@ -123,6 +131,71 @@ def _median(column) -> F.Column:
     return F.percentile_approx(column, 0.5, 10_000)
 
 
+def _middle(values: np.ndarray, weights: np.ndarray) -> float:
+    """The weighted median."""
+    order = np.argsort(values, kind="stable")
+    reached = np.cumsum(weights[order])
+    return float(values[order][np.searchsorted(reached, reached[-1] / 2)])
+
+
+def along_lengths(length: np.ndarray, texts: np.ndarray, values: np.ndarray, deviations: bool = False) -> np.ndarray:
+    """The value to expect in every length class, from the values of the classes that have texts.
+
+    Measures settle as texts grow: medians lie near a line over one by the
+    root of the length, and ``deviations`` are in proportion to it.  Each
+    class takes the weighted median of what its nearest classes, moved along
+    that trend, say about it.
+    """
+    weight = np.minimum(texts, ENOUGH).astype(float)
+    root = 2.0 ** (-np.arange(LENGTHS) / (2 * CLASSES))
+    x, slope = root[length], 0.0
+    i, j = np.triu_indices(len(x), 1)
+    if len(i) and not deviations:
+        slope = _middle((values[j] - values[i]) / (x[j] - x[i]), weight[i] * weight[j])
+    out = np.empty(LENGTHS)
+    for c in range(LENGTHS):
+        near = np.argsort(abs(length - c), kind="stable")
+        near = near[:np.searchsorted(np.cumsum(weight[near]), NEAR_CLASSES * ENOUGH) + 1]
+        moved = values[near] * root[c] / x[near] if deviations else values[near] + slope * (root[c] - x[near])
+        out[c] = _middle(moved, weight[near])
+    return out
+
+
+def _every_length(kind: str):
+    """For one language, the expected medians ("mid") or deviations ("dev") of all measures in every length class."""
+
+    def run(classes: pd.DataFrame) -> pd.DataFrame:
+        length, texts = classes["length"].to_numpy(), classes["texts"].to_numpy()
+        out = {"language": classes["language"].iloc[0], "length": np.arange(LENGTHS)}
+        return pd.DataFrame(out | {f"{m}_{kind}": along_lengths(length, texts, classes[f"{m}_{kind}"].to_numpy(), kind == "dev")
+                                   for m in BANDS})
+
+    return run
+
+
+def _limits(sound: DataFrame) -> DataFrame:
+    """Least characters per token, least entropy and largest share of byte tokens for each language and length class."""
+    like = ["language", "length"]
+    different = sound.groupBy(*like, "text_hash").agg(*(F.first(m).alias(m) for m in BANDS))
+    classes = different.groupBy(like).agg(
+        F.count(F.lit(1)).alias("texts"), *(_median(m).alias(f"{m}_mid") for m in BANDS))
+    fitted = "language string, length long, " + ", ".join(f"{m}_%s double" for m in BANDS)
+    middle = classes.groupBy("language").applyInPandas(
+        _every_length("mid"), fitted.replace("%s", "mid")).checkpoint()
+    rows = classes.select(*like, F.col("texts").alias("rows"))
+    apart = join_unique(different, middle.join(rows, like), like, different.count())
+    spread = apart.groupBy(like).agg(F.count(F.lit(1)).alias("texts"), *(
+        _median(F.abs(F.col(m) - F.col(f"{m}_mid"))).alias(f"{m}_dev") for m in BANDS))
+    spread = spread.groupBy("language").applyInPandas(_every_length("dev"), fitted.replace("%s", "dev"))
+
+    def width(measure: str) -> F.Column:
+        return F.greatest(BANDS[measure] * F.col(f"{measure}_dev"), LEAST_WIDTH * F.col(f"{measure}_mid"))
+
+    return middle.join(spread, like).select(
+        *like, *((F.col(f"{m}_mid") - width(m)).alias(f"{m}_limit") for m in ("chars_per_token", "token_entropy")),
+        F.greatest(F.col("byte_share_mid") + width("byte_share"), F.lit(HARMLESS_BYTES)).alias("byte_share_limit"))
+
+
 def judged(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, lang) with its measures and whether it is kept.
 
@@ -132,10 +205,11 @@ def judged(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     words in repeated 8-word windows; null counts as empty.  Other texts are
     rejected if a measure lies outside the band of their language and length:
     fewer characters per token, a lower token entropy or a larger share of
-    byte tokens than the median of such documents that pass the basic rules,
+    byte tokens than the median of such texts that pass the basic rules,
     by more than ``BANDS`` median absolute deviations.  The other directions
-    never reject.  Documents without a language have bands of their own.  If
-    most texts of a language and length are noise, they pass as typical.
+    never reject.  Copies of a text count once.  Documents without a language
+    have bands of their own.  If most texts of a language are noise over
+    several neighbouring length classes, they pass as typical.
     """
     checkpoint_root(docs.sparkSession)
     file = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -145,23 +219,12 @@ def judged(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     length = F.floor(CLASSES * F.log2(F.greatest("n_tokens", F.lit(1))))
     measured = measured.withColumn("language", F.coalesce(F.concat(F.lit("="), "lang"), F.lit(""))).withColumn("length", length)
-    total, like = measured.count(), ["language", "length"]
-    sound = measured.where("NOT base_failed")
-    middle = sound.groupBy(like).agg(F.count(F.lit(1)).alias("rows"), *(_median(m).alias(f"{m}_mid") for m in BANDS))
-    bands = join_unique(sound, middle, like, total).groupBy(like).agg(
-        *(F.first(f"{m}_mid").alias(f"{m}_mid") for m in BANDS),
-        *(_median(F.abs(F.col(m) - F.col(f"{m}_mid"))).alias(f"{m}_dev") for m in BANDS))
-    bands = bands.join(measured.groupBy(like).agg(F.count(F.lit(1)).alias("rows")), like)
-
-    def width(measure: str) -> F.Column:
-        return F.greatest(BANDS[measure] * F.col(f"{measure}_dev"), LEAST_WIDTH * F.col(f"{measure}_mid"))
-
-    def least(measure: str) -> F.Column:
-        return F.col(measure) >= F.col(f"{measure}_mid") - width(measure)
-
-    out = join_unique(measured, bands, like, total, "left")
-    most_bytes = F.greatest(F.col("byte_share_mid") + width("byte_share"), F.lit(HARMLESS_BYTES))
-    fits = F.coalesce(least("chars_per_token") & least("token_entropy") & (F.col("byte_share") <= most_bytes), F.lit(True))
+    like = ["language", "length"]
+    limits = _limits(measured.where("NOT base_failed")).join(measured.groupBy(like).agg(F.count(F.lit(1)).alias("rows")), like)
+    out = join_unique(measured, limits.checkpoint(), like, measured.count(), "left")
+    fits = F.coalesce((F.col("chars_per_token") >= F.col("chars_per_token_limit"))
+                      & (F.col("token_entropy") >= F.col("token_entropy_limit"))
+                      & (F.col("byte_share") <= F.col("byte_share_limit")), F.lit(True))
     return out.withColumn("kept", ~F.col("base_failed") & fits).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "lang", "n_tokens", "chars_per_token", "byte_share", "token_entropy", "text_hash")

@@ -177,3 +177,22 @@ def test_quality_bands_reject_noise_of_any_length(spark):
     rows = tokenizer_quality.judged(_docs(spark, [(i, t, "en", "a") for i, t in enumerate(sound + noise)])).collect()
     assert not any(r.kept for r in rows if r.doc_id >= len(sound))
     assert sum(r.kept for r in rows if r.doc_id < len(sound)) >= 118
+
+
+def _noisy(text: str, marks: str = "%&$#") -> str:
+    """Made-up symbol noise: marks after every word."""
+    return " ".join(w + marks[i % len(marks)] * 3 for i, w in enumerate(text.split()))
+
+
+@pytest.mark.parametrize("copied", ["sound", "noise"])
+def test_quality_bands_ignore_copies(spark, copied):
+    sound = [_prose(n, 200 + n) for n in range(80)]
+    noise = [_noisy(_prose(900 + n, 110 + n)) for n in range(8)]
+    texts = sound + noise + [sound[0] if copied == "sound" else noise[0]] * 300
+    # near copies, each with another number at the end
+    texts += [f"{sound[1] if copied == 'sound' else noise[1]} {n}" for n in range(200)]
+    texts += [_prose(2000 + n, 60 + 10 * n) for n in range(100)]
+    rows = tokenizer_quality.judged(_docs(spark, [(i, t, "en", "a") for i, t in enumerate(texts)])).collect()
+    kept = {r.doc_id for r in rows if r.kept}
+    assert not kept & set(range(80, 88))
+    assert len(kept & set(range(80))) >= 79
