@@ -43,14 +43,16 @@ HARMLESS_BYTES = 0.1
 CLASSES = 2
 #: One more than the class of the longest text that a row can hold.
 LENGTHS = 31 * CLASSES + 1
-#: No length class weighs more than so many different texts.
+#: Different texts with which a language has bands of its own.  No length class weighs more than so many texts.
 ENOUGH = 30
+#: Languages differ in their measures, so it takes the bands of this many to judge a text in a rare one.
+LEAST_LANGUAGES = 3
 #: A band rests on the nearest length classes that together weigh as much as so many full ones.
 NEAR_CLASSES = 5
 
 _AFTER_WORD = re.compile(r"(?<=[^ ]) ")
 
-_SCHEMA = ("doc_id long, text_hash long, lang string, n_words long, word_chars long, n_symbols long, "
+_SCHEMA = ("doc_id long, text_hash long, lang string, script long, n_words long, word_chars long, n_symbols long, "
            "n_dup_lines long, n_repeat_words long, n_tokens long, chars_per_token double, byte_share double, "
            "token_entropy double")
 
@@ -108,6 +110,11 @@ def tokenized(texts: list[str], file: str) -> Iterator[np.ndarray]:
         yield flat[np.repeat(starts[own] - np.cumsum(n) + n, n) + np.arange(n.sum())]
 
 
+def _script(text: str) -> int:
+    """Typical UTF-8 bytes of a character: 1 in Latin letters, 2 in Greek, Cyrillic or Arabic ones, 3 in most of Asia."""
+    return round(len(text.encode("utf-8", "replace")) / len(text)) if text else 1
+
+
 def _measure(file: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         is_byte = _vocabulary(file)[1]
@@ -119,7 +126,7 @@ def _measure(file: str):
                 counts = np.unique(tokens, return_counts=True)[1]
                 entropy = log2(n) - float((counts * np.log2(counts)).sum()) / n if n else 0.0
                 rows.append((
-                    doc_id, text_hash, lang, len(found), sum(map(len, found)), len(SYMBOLS.findall(text)),
+                    doc_id, text_hash, lang, _script(text), len(found), sum(map(len, found)), len(SYMBOLS.findall(text)),
                     repeated_lines(text), repeated_words(found), n, len(text) / n if n else 0.0,
                     float(is_byte[tokens].mean()) if n else 0.0, entropy))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in _SCHEMA.split(", ")])
@@ -167,6 +174,8 @@ def _every_length(kind: str):
     def run(classes: pd.DataFrame) -> pd.DataFrame:
         length, texts = classes["length"].to_numpy(), classes["texts"].to_numpy()
         out = {"language": classes["language"].iloc[0], "length": np.arange(LENGTHS)}
+        if kind == "mid":
+            out |= {"texts": texts.sum(), "script": int(_middle(classes["script"].to_numpy(), texts))}
         return pd.DataFrame(out | {f"{m}_{kind}": along_lengths(length, texts, classes[f"{m}_{kind}"].to_numpy(), kind == "dev")
                                    for m in BANDS})
 
@@ -176,14 +185,14 @@ def _every_length(kind: str):
 def _limits(sound: DataFrame) -> DataFrame:
     """Least characters per token, least entropy and largest share of byte tokens for each language and length class."""
     like = ["language", "length"]
-    different = sound.groupBy(*like, "text_hash").agg(*(F.first(m).alias(m) for m in BANDS))
+    different = sound.groupBy(*like, "text_hash").agg(F.first("script").alias("script"), *(F.first(m).alias(m) for m in BANDS))
     classes = different.groupBy(like).agg(
-        F.count(F.lit(1)).alias("texts"), *(_median(m).alias(f"{m}_mid") for m in BANDS))
+        F.count(F.lit(1)).alias("texts"), _median("script").alias("script"), *(_median(m).alias(f"{m}_mid") for m in BANDS))
     fitted = "language string, length long, " + ", ".join(f"{m}_%s double" for m in BANDS)
     middle = classes.groupBy("language").applyInPandas(
-        _every_length("mid"), fitted.replace("%s", "mid")).checkpoint()
+        _every_length("mid"), fitted.replace("%s", "mid") + ", texts long, script long").checkpoint()
     rows = classes.select(*like, F.col("texts").alias("rows"))
-    apart = join_unique(different, middle.join(rows, like), like, different.count())
+    apart = join_unique(different.drop("script"), middle.drop("texts", "script").join(rows, like), like, different.count())
     spread = apart.groupBy(like).agg(F.count(F.lit(1)).alias("texts"), *(
         _median(F.abs(F.col(m) - F.col(f"{m}_mid"))).alias(f"{m}_dev") for m in BANDS))
     spread = spread.groupBy("language").applyInPandas(_every_length("dev"), fitted.replace("%s", "dev"))
@@ -191,9 +200,15 @@ def _limits(sound: DataFrame) -> DataFrame:
     def width(measure: str) -> F.Column:
         return F.greatest(BANDS[measure] * F.col(f"{measure}_dev"), LEAST_WIDTH * F.col(f"{measure}_mid"))
 
-    return middle.join(spread, like).select(
-        *like, *((F.col(f"{m}_mid") - width(m)).alias(f"{m}_limit") for m in ("chars_per_token", "token_entropy")),
-        F.greatest(F.col("byte_share_mid") + width("byte_share"), F.lit(HARMLESS_BYTES)).alias("byte_share_limit"))
+    own = middle.join(spread, like).select(
+        *like, "texts", "script", *((F.col(f"{m}_mid") - width(m)).alias(m) for m in ("chars_per_token", "token_entropy")),
+        F.greatest(F.col("byte_share_mid") + width("byte_share"), F.lit(HARMLESS_BYTES)).alias("byte_share")).checkpoint()
+    widest = own.where(F.col("texts") >= ENOUGH).groupBy("script", "length").agg(
+        F.min("chars_per_token").alias("chars_per_token_any"), F.min("token_entropy").alias("token_entropy_any"),
+        F.max("byte_share").alias("byte_share_any"), F.count(F.lit(1)).alias("languages")).where(
+            F.col("languages") >= LEAST_LANGUAGES)
+    return own.join(widest, ["script", "length"], "left").select(*like, *(
+        F.when(F.col("texts") < ENOUGH, F.coalesce(f"{m}_any", m)).otherwise(F.col(m)).alias(f"{m}_limit") for m in BANDS))
 
 
 def judged(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -208,7 +223,9 @@ def judged(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     byte tokens than the median of such texts that pass the basic rules,
     by more than ``BANDS`` median absolute deviations.  The other directions
     never reject.  Copies of a text count once.  Documents without a language
-    have bands of their own.  If most texts of a language are noise over
+    have bands of their own.  A language of fewer than 30 different texts is
+    held to the widest band among the other languages of a similar script, or
+    to its own if there are fewer than three of them.  If most texts of a language are noise over
     several neighbouring length classes, they pass as typical.
     """
     checkpoint_root(docs.sparkSession)

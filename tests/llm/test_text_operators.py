@@ -196,3 +196,11 @@ def test_quality_bands_ignore_copies(spark, copied):
     kept = {r.doc_id for r in rows if r.kept}
     assert not kept & set(range(80, 88))
     assert len(kept & set(range(80))) >= 79
+
+
+def test_quality_of_texts_alone_in_their_class(spark):
+    sound = [(_prose(n, 60 + 10 * n), ["en", "fr", "de"][n % 3]) for n in range(120)]
+    alone = [(_noisy(_prose(1, 9000)), "en"), (_noisy(_prose(2, 400)), "xx"), (_prose(3, 9000), "en"), (_prose(4, 400), "yy"),
+             ("".join(chr(0x4E00 + ord(c)) if c != " " else c for c in _prose(5, 400)), "zz")]
+    rows = tokenizer_quality.judged(_docs(spark, [(i, *t, "a") for i, t in enumerate(alone + sound)])).collect()
+    assert [r.kept for r in sorted(rows, key=lambda r: r.doc_id)[:len(alone)]] == [False, False, True, True, True]
