@@ -32,6 +32,8 @@ MARKS = set("""ad ads advert adverts advertisement advertising sponsor sponsored
     navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead footer copyright comment comments
     commentlist respond disqus replies social share sharing related recommended widget toolbar hidden""".split())
 CONTENT = {"article", "main"}
+#: A class name with one of these words, such as has-sidebar, tells about the layout and marks nothing.
+LAYOUT = {"has", "no", "not", "with", "without"}
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>"""
                   r"""|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)""", re.S)
@@ -115,24 +117,28 @@ def trained(table: str = LABELLED):
     return grow(rows[:, :-1], rows[:, -1])
 
 
-def _furniture(name: str, attributes: str, in_content: bool) -> bool:
+def _furniture(name: str, attributes: str, in_content: bool) -> int:
+    """2 if an element is furniture by its kind or role or is hidden, 1 if only its class or id says so, else 0."""
     if name in FURNITURE and not (name == "header" and in_content):
-        return True
+        return 2
     if not attributes.strip():
-        return False
+        return 0
     if _HIDDEN.search(attributes):
-        return True
+        return 2
+    level = 0
     for what, *values in _MARKED.findall(attributes):
-        found = {w for w in re.split(r"[^a-z]+", "".join(values).lower()) if w}
-        if found & (ROLES if what.lower() == "role" else MARKS):
-            return name not in CONTENT and name != "body"
-    return False
+        role = what.lower() == "role"
+        for value in "".join(values).lower().split():
+            found = set(re.split(r"[^a-z]+", value))
+            if found & (ROLES if role else MARKS) and not found & LAYOUT:
+                level = max(level, 2 if role and name not in CONTENT else 1)
+    return level
 
 
 def blocks(html: str) -> list[tuple[str, int, float, int, int]]:
     """(text, words, link share, furniture around it, content element around it) of every block with text."""
     out, parts, linked = [], [], []
-    stack: list[tuple[str, int, int]] = []
+    stack: list[tuple[str, int, int]] = []  # open elements, and what was around each
     furniture = content = at = 0
     in_link = False
 
@@ -171,13 +177,16 @@ def blocks(html: str) -> list[tuple[str, int, float, int, int]]:
             if name in OPEN_ENDED:
                 continue
             if not end:
-                bad = int(_furniture(name, attributes, content > 0))
-                stack.append((name, bad, int(name in CONTENT)))
-                furniture, content = furniture + bad, content + stack[-1][2]
+                stack.append((name, furniture, content))
+                level = _furniture(name, attributes, content > 0)
+                if name not in CONTENT or level == 2:
+                    furniture = max(furniture, level)
+                elif furniture == 1 and not content and (name == "main" or not level):
+                    furniture = 0  # the marks were those of a wrapper around the content
+                content = int(content or name in CONTENT)
             elif any(name == s[0] for s in stack):
                 while True:
-                    was, bad, good = stack.pop()
-                    furniture, content = furniture - bad, content - good
+                    was, furniture, content = stack.pop()
                     if was == name:
                         break
     add(html[at:])

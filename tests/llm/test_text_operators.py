@@ -204,3 +204,11 @@ def test_quality_of_texts_alone_in_their_class(spark):
              ("".join(chr(0x4E00 + ord(c)) if c != " " else c for c in _prose(5, 400)), "zz")]
     rows = tokenizer_quality.judged(_docs(spark, [(i, *t, "a") for i, t in enumerate(alone + sound)])).collect()
     assert [r.kept for r in sorted(rows, key=lambda r: r.doc_id)[:len(alone)]] == [False, False, True, True, True]
+
+
+@pytest.mark.parametrize("wrapper", ["class=has-sidebar", "class='page no-sidebar'", "class=sidebar-layout", "id=widget"])
+def test_main_text_in_a_marked_wrapper(wrapper):
+    page = (f"<div {wrapper}><article><h1>Title</h1><p>Some text of the page.</p><div class=related><p>Read this too</p></div>"
+            "</article><aside><article><p>Other news</p></article></aside></div>"
+            "<div class=comments><article class=comment><p>Nice article!</p></article></div>")
+    assert main_text.main_text(page, main_text.trained()) == "Title\n\nSome text of the page."
