@@ -66,13 +66,14 @@ def _linked(parts: DataFrame) -> DataFrame:
     """The weak candidates whose complementary parts lie within the scope."""
     names = list(PATTERNS)
     role = reduce(lambda c, i: c.when(F.col("kind") == i[0], ROLES[i[1]]), enumerate(names), F)
-    # a stretch needs only its first and last part of each role to tell whether one is near enough
-    stretch = parts.select("doc_id", "text_hash", role.alias("role"), F.floor(F.col("start") / SCOPE).alias("at"),
-                           "start", "end")
+    # a part belongs to every stretch that it touches; a stretch needs only its first and last part of each role to
+    # tell whether one is near enough
+    touched = F.sequence(F.floor(F.col("start") / SCOPE), F.floor(F.col("end") / SCOPE))
+    stretch = parts.select("doc_id", "text_hash", role.alias("role"), F.explode(touched).alias("at"), "start", "end")
     stretch = stretch.groupBy("doc_id", "text_hash", "role", "at").agg(
         F.min("start").alias("first"), F.max("end").alias("last"))
     weak = parts.where(F.col("kind") >= len(BASE)).withColumn("at", F.explode(F.sequence(
-        F.floor(F.col("start") / SCOPE) - 2, F.floor(F.col("end") / SCOPE) + 1)))
+        F.floor(F.col("start") / SCOPE) - 1, F.floor(F.col("end") / SCOPE) + 1)))
     near = (stretch["first"] <= weak["end"] + SCOPE) & (stretch["last"] >= weak["start"] - SCOPE)
     met = weak.join(stretch, (weak["doc_id"].eqNullSafe(stretch["doc_id"])) & near
                     & (weak["text_hash"] == stretch["text_hash"]) & (weak["at"] == stretch["at"]))

@@ -212,3 +212,11 @@ def test_main_text_in_a_marked_wrapper(wrapper):
             "</article><aside><article><p>Other news</p></article></aside></div>"
             "<div class=comments><article class=comment><p>Nice article!</p></article></div>")
     assert main_text.main_text(page, main_text.trained()) == "Title\n\nSome text of the page."
+
+
+def test_secret_spans_after_a_long_secret(spark):
+    # credentials made up for the test
+    texts = [f"{'x ' * pad}token={'aB3_' * n} user=somebody" for pad in (0, 45, 95) for n in (100, 150, 400)]
+    far = f"token={'aB3_' * 150} {'x ' * 110}user=somebody"
+    rows = secrets.scanned(_docs(spark, [(i, t, "en", "a") for i, t in enumerate([*texts, far])])).collect()
+    assert {r.doc_id for r in rows if "identifier:" in r.spans} == set(range(len(texts)))
