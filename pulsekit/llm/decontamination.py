@@ -4,7 +4,8 @@ If a passage of a document differs from a benchmark item by few edits, the
 two share many character q-grams, all on nearby diagonals (document position
 minus item position).  Each task holds the q-grams of one block of items,
 counts hits in overlapping bands of diagonals, and aligns only the regions
-whose count meets the bound that the edit budget implies.
+whose count meets the bound that the edit budget implies.  Short items would
+match by chance that way; they are found as exact runs of whole words.
 """
 
 from __future__ import annotations
@@ -21,12 +22,19 @@ from pulsekit.llm.words import mixed
 
 #: Characters in a q-gram, and the edits allowed as a share of an item's length.
 Q, EDIT_SHARE = 8, 0.08
-#: Items with fewer letters and digits are ignored: they occur by chance.
+#: Items with fewer letters and digits have to occur unedited and as whole words, else they are found by chance.
 LEAST_CHARS = 40
 #: Characters of benchmark text that each task holds at a time.
 BLOCK_CHARS = 4_000_000
 
 
+#: First and last code points of scripts that put no spaces between words.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0xABFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
+
 @lru_cache(maxsize=1)
 def _folded() -> np.ndarray:
     """For each 16-bit code point, its lower-case form, or 0 if it is neither a letter nor a digit."""
@@ -51,6 +59,29 @@ def qgrams(codes: np.ndarray) -> np.ndarray:
     return mixed(h)
 
 
+def word_edges(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a word can start or end before each character, and after the last one."""
+    unspaced = np.zeros(len(codes), dtype=bool)
+    for first, last in UNSPACED:
+        unspaced |= (codes >= first) & (codes <= last)
+    return np.r_[True, (np.diff(places) > 1) | unspaced[1:] | unspaced[:-1], True][:len(codes) + 1]
+
+
+class _Runs:
+    """Hashes of any runs of a text's characters, from running sums."""
+
+    def __init__(self, codes: np.ndarray):
+        powers = np.full(len(codes) + 1, _BASE, np.uint64)
+        self.back = np.full(len(codes) + 1, _INVERSE, np.uint64)
+        powers[0] = self.back[0] = 1
+        self.back = np.cumprod(self.back, dtype=np.uint64)
+        terms = mixed(codes.astype(np.uint64) + np.uint64(1)) * np.cumprod(powers, dtype=np.uint64)[:-1]
+        self.sums = np.r_[np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)]
+
+    def hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
+        return (self.sums[starts + length] - self.sums[starts]) * self.back[starts]
+
+
 def aligned(item: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int]:
     """Fewest edits that turn ``item`` into any part of ``region``, and where that part ends.
 
@@ -77,6 +108,12 @@ class _Items:
 
     def __init__(self, ids: list[int], texts: list[str]):
         found = [(i, normalized(t)[0]) for i, t in zip(ids, texts)]
+        self.short: dict[int, dict[int, list[tuple[int, np.ndarray]]]] = {}
+        for i, c in found:
+            if 0 < len(c) < LEAST_CHARS:
+                key = int(_Runs(c).hashes(np.zeros(1, np.int64), len(c))[0])
+                self.short.setdefault(len(c), {}).setdefault(key, []).append((i, c))
+        self.keys = {n: np.array(sorted(own), np.uint64) for n, own in self.short.items()}
         found = [(i, c) for i, c in found if len(c) >= LEAST_CHARS]
         self.ids, self.codes = [i for i, _ in found], [c for _, c in found]
         grams = [qgrams(c) for c in self.codes]
@@ -98,9 +135,31 @@ class _Items:
         which = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
         return self.item[which], np.repeat(at, n) - self.at[which]
 
+    def short_matches(self, codes: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(item id, start, end, 0) of the first passage for each short item found in the text."""
+        if not self.short or not len(codes):
+            return
+        edges, runs = word_edges(codes, places), _Runs(codes)
+        first = np.flatnonzero(edges)
+        for n, keys in self.keys.items():
+            starts = first[first + n <= len(codes)]
+            starts = starts[edges[starts + n]]
+            hashes, seen = runs.hashes(starts, n), set()
+            near = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+            for k in np.flatnonzero(keys[near] == hashes):
+                at, key = int(starts[k]), int(hashes[k])
+                if key in seen:
+                    continue
+                same = [i for i, c in self.short[n][key] if np.array_equal(c, codes[at:at + n])]
+                if len(same) == len(self.short[n][key]):
+                    seen.add(key)
+                for i in same:
+                    yield i, int(places[at]), int(places[at + n - 1]) + 1, 0
+
     def matches(self, text: str | None) -> Iterator[tuple[int, int, int, int]]:
         """(item id, start, end, edits) of the best passage for each item found in the text."""
         codes, places = normalized(text)
+        yield from self.short_matches(codes, places)
         item, diagonal = self.hits(codes)
         if not len(item):
             return
@@ -135,8 +194,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Case, spacing and punctuation don't count.  Output: doc_id, text_hash,
     item_id, start, end (of the passage in the text; exact without
     edits, else to within their number), edits.  The benchmark is read in blocks of bounded size, and each
-    block is compared with all documents.  Null texts and items with fewer
-    than 40 letters and digits match nothing; repeated rows are reported once.
+    block is compared with all documents.  Items with fewer than 40 letters
+    and digits are found only unedited and as whole words, the first time that
+    they occur.  Null texts and items without letters and digits match nothing;
+    repeated rows are reported once.
     """
     sized = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
     blocks = 1 + (sized.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS

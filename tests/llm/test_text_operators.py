@@ -220,3 +220,12 @@ def test_secret_spans_after_a_long_secret(spark):
     far = f"token={'aB3_' * 150} {'x ' * 110}user=somebody"
     rows = secrets.scanned(_docs(spark, [(i, t, "en", "a") for i, t in enumerate([*texts, far])])).collect()
     assert {r.doc_id for r in rows if "identifier:" in r.spans} == set(range(len(texts)))
+
+
+def test_decontamination_finds_short_items(spark):
+    items = [(1, "Who wrote Faust?"), (2, "日本の首都はどこですか"), (3, "red"), (4, "who wrote faust"), (5, "?!")]
+    docs = _docs(spark, [(1, "So, who  wrote FAUST? Red ink.", "en", "a"), (2, "質問日本の首都はどこですか。", "ja", "a"),
+                         (3, "Who wrote Fausta? It was altered.", "en", "a"), (4, "Who wrte Faust", "en", "a")])
+    found = decontamination.contaminated(docs, spark.createDataFrame(items, BENCHMARK)).collect()
+    assert sorted((r.doc_id, r.item_id, r.start, r.end, r.edits) for r in found) == [
+        (1, 1, 4, 20, 0), (1, 3, 22, 25, 0), (1, 4, 4, 20, 0), (2, 2, 2, 13, 0)]
