@@ -33,19 +33,25 @@ ROLES = {"assign": "secret", "access": "identifier", "hex": "secret",
          "identifier": "identifier", "string": "secret", "endpoint": "endpoint"}
 #: What has to stand close to a weak candidate.
 NEEDS = {"identifier": ("secret",), "string": ("identifier",), "endpoint": ("identifier", "secret")}
+_SPAN = ("start", "kind", "end", "first_byte", "last_byte", "covered")
 #: Characters within which parts belong together.
 SCOPE = 200
 
 
+def _size(s: Column) -> Column:
+    return F.struct(F.length(s).alias("chars"), F.octet_length(s).alias("bytes"))
+
+
 def _found(kind: str) -> Column:
-    """All matches of a kind as (gap before it, length, length of the group that counts)."""
+    """All matches of a kind as (gap before it, length, characters of the group that counts)."""
     pattern, group, _ = PATTERNS[kind]
     text, p = F.col("text"), F.lit(_QUICK.get(kind, pattern))
     zipped = F.arrays_zip(
-        F.transform(F.split(text, _QUICK.get(kind, pattern), -1), F.length).alias("gap"),
-        F.transform(F.regexp_extract_all(text, p, F.lit(0)), F.length).alias("length"),
+        F.transform(F.split(text, _QUICK.get(kind, pattern), -1), _size).alias("gap"),
+        F.transform(F.regexp_extract_all(text, p, F.lit(0)), _size).alias("length"),
         F.transform(F.regexp_extract_all(text, p, F.lit(group)), F.length).alias("counts"))
-    none = F.array().cast("array<struct<gap:int,length:int,counts:int>>")
+    none = F.array().cast(
+        "array<struct<gap:struct<chars:int,bytes:int>,length:struct<chars:int,bytes:int>,counts:int>>")
     return F.struct(F.lit(list(PATTERNS).index(kind)).alias("kind"),
                     F.when(text.rlike(_QUICK.get(kind, pattern)), zipped).otherwise(none).alias("matches"))
 
@@ -56,10 +62,15 @@ def _parts(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), kinds.alias("k"))
     rows = rows.select("doc_id", "text_hash", "k.kind", F.posexplode("k.matches").alias("n", "m")).distinct()
     before = Window.partitionBy("doc_id", "text_hash", "kind").orderBy("n")
-    end = F.sum(F.col("m.gap") + F.coalesce("m.length", F.lit(0))).over(before)
+
+    def end(unit: str) -> Column:
+        return F.sum(F.col(f"m.gap.{unit}") + F.coalesce(f"m.length.{unit}", F.lit(0))).over(before)
+
     least = reduce(lambda c, i: c.when(F.col("kind") == i[0], i[1][2]), enumerate(PATTERNS.values()), F)
-    return rows.withColumn("end", end).where(F.col("m.counts") >= least).select(
-        "doc_id", "text_hash", "kind", (F.col("end") - F.col("m.length")).alias("start"), "end")
+    rows = rows.withColumns({"end": end("chars"), "last_byte": end("bytes")}).where(F.col("m.counts") >= least)
+    return rows.select(
+        "doc_id", "text_hash", "kind", (F.col("end") - F.col("m.length.chars")).alias("start"), "end",
+        (F.col("last_byte") - F.col("m.length.bytes")).alias("first_byte"), "last_byte")
 
 
 def _linked(parts: DataFrame) -> DataFrame:
@@ -77,7 +88,7 @@ def _linked(parts: DataFrame) -> DataFrame:
     near = (stretch["first"] <= weak["end"] + SCOPE) & (stretch["last"] >= weak["start"] - SCOPE)
     met = weak.join(stretch, (weak["doc_id"].eqNullSafe(stretch["doc_id"])) & near
                     & (weak["text_hash"] == stretch["text_hash"]) & (weak["at"] == stretch["at"]))
-    roles = met.groupBy(weak["doc_id"], weak["text_hash"], "kind", "start", weak["end"]).agg(
+    roles = met.groupBy(weak["doc_id"], weak["text_hash"], "kind", "start", weak["end"], "first_byte", "last_byte").agg(
         F.collect_set("role").alias("roles"))
     enough = reduce(lambda a, b: a | b, (
         (F.col("kind") == names.index(k)) & reduce(lambda a, b: a & b, (F.array_contains("roles", r) for r in needs))
@@ -86,19 +97,24 @@ def _linked(parts: DataFrame) -> DataFrame:
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:
-    """doc_id, text_hash and spans (start, kind, end in code points; ordered) of every different text with secrets."""
+    """doc_id, text_hash and spans of every different text with secrets, in their order.
+
+    A span has start, kind and end in code points, first_byte and last_byte in
+    UTF-8, and covered, the last byte of all spans before it.
+    """
     checkpoint_root(docs.sparkSession)
     parts = _parts(docs).checkpoint()
     spans = parts.where(F.col("kind") < len(BASE)).unionByName(_linked(parts))
-    return spans.groupBy("doc_id", "text_hash").agg(
-        F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("spans"))
+    before = Window.partitionBy("doc_id", "text_hash").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("covered", F.coalesce(F.max("last_byte").over(before), F.lit(0)))
+    return spans.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.struct(*_SPAN))).alias("spans"))
 
 
 def _with_spans(docs: DataFrame) -> DataFrame:
     spans = secret_spans(docs).select(F.col("doc_id").alias("__its_id"), F.col("text_hash").alias("__its_hash"), F.col("spans").alias("__spans"))
     key = F.col("doc_id").eqNullSafe(F.col("__its_id")) & (F.xxhash64("text") == F.col("__its_hash"))
-    return docs.join(spans, key, "left").withColumn(
-        "__spans", F.coalesce("__spans", F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>")))
+    none = F.array().cast(f"array<struct<{','.join(f'{c}:bigint' for c in _SPAN)}>>".replace("kind:bigint", "kind:int"))
+    return docs.join(spans, key, "left").withColumn("__spans", F.coalesce("__spans", none))
 
 
 def scanned(docs: DataFrame) -> DataFrame:
@@ -114,8 +130,11 @@ def scanned(docs: DataFrame) -> DataFrame:
             ":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
     base = F.filter("__spans", lambda s: s["kind"] < len(BASE))
-    counts = (F.size(F.filter("__spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}")
-              for i, k in enumerate(BASE))
+
+    def number(kind: int) -> Column:
+        return F.size(F.filter("__spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = (number(i).alias(f"n_{k}") for i, k in enumerate(BASE))
     slim = _with_spans(docs.select("doc_id", "text"))
     return slim.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
                        listed(F.col("__spans")).alias("spans"))
@@ -126,17 +145,19 @@ def redacted(docs: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
 
     Overlapping spans are replaced once.  Other texts are unchanged.
     """
-    start = F.struct(F.lit(0).cast("bigint").alias("done"), F.lit("").alias("text"))
+    def cleaned(text: Column) -> Column:
+        """The pieces between the spans; cut by bytes, since finding a character means reading all before it."""
+
+        def piece(start: Column, end: Column) -> Column:
+            return F.substring(text, start.cast("int") + 1, (end - start).cast("int")).cast("string")
 
-    def step(state: Column, s: Column) -> Column:
-        gap = F.when(s["start"] >= state["done"], F.concat(
-            F.substring(F.col("text"), state["done"].cast("int") + 1, (s["start"] - state["done"]).cast("int")),
-            F.lit(mark))).otherwise("")
-        return F.struct(F.greatest(state["done"], s["end"]).alias("done"), F.concat(state["text"], gap).alias("text"))
+        last = F.array_max(F.transform("__spans", lambda s: s["last_byte"]))
+        marked = F.transform("__spans", lambda s: F.when(
+            s["first_byte"] >= s["covered"], F.concat(piece(s["covered"], s["first_byte"]), F.lit(mark))).otherwise(""))
+        return F.concat(F.array_join(marked, ""), piece(last, F.octet_length(text)))
 
     joined = _with_spans(docs)
-    clean = F.aggregate("__spans", start, step, lambda s: F.concat(
-        s["text"], F.substring(F.col("text"), s["done"].cast("int") + 1, F.length("text"))))
+    clean = F.transform(F.array(F.col("text").cast("binary")), cleaned)[0]
     found = F.size("__spans") > 0
     out = joined.withColumn("text", F.when(found, clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
