@@ -191,32 +191,26 @@ def _verified(size: int, threshold: float, least: dict[int, int]):
     return run
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
-                    threshold: float = 0.8, tolerance: float = 1e-5) -> DataFrame:
-    """One row per document with its class of near duplicates.
-
-    Documents link if the Jaccard similarity of their sets of ``words``-word
-    shingles is at least ``threshold``; classes are the connected components.
-    ``tolerance`` is the posterior probability below which a pair is dropped
-    unverified.  Ids are integers.  Output: the id, class_id (smallest id of
-    the class), n_links (other documents linked to this one, exact copies
-    included), n_linked_texts (different texts among them).
+def _classified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
+                threshold: float = 0.8, tolerance: float = 1e-5) -> DataFrame:
+    """id, copy (digest of the text), class_id, n_links, n_linked_texts and stands_for of every row that has an id.
 
-    Null or wordless texts are alone in their class.  Texts shorter than
-    ``words`` words have one shingle.  Rows that repeat an id count as one
-    document; a row without id has no class and no links.
+    stands_for tells whether this text under this id is the first of its class.
     """
     checkpoint_root(docs.sparkSession)
     least = least_matches(threshold, tolerance)
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    named = source.where("id IS NOT NULL")
-    sketches = named.withColumn("copy", F.md5(F.col("text").cast("binary"))).mapInPandas(
+    named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(
+        "id IS NOT NULL").withColumn("copy", F.md5(F.col("text").cast("binary")))
+    sketches = named.mapInPandas(
         _sketch(words), "id long, copy string, shingles long, bands array<long>, minhash binary").checkpoint()
 
     copies = sketches.where("shingles > 0").groupBy("copy").agg(
         F.min("id").alias("first_id"), F.count(F.lit(1)).alias("rows"), F.countDistinct("id").alias("copies"))
     compared = sketches.join(copies.select("copy", F.col("first_id").alias("id"), "copies"), ["copy", "id"])
-    compared = compared.dropDuplicates(["id"]).select("id", "copies", "shingles", "bands", "minhash").checkpoint()
+    # from here on, id numbers the different texts; ids of documents may come with several texts
+    compared = compared.dropDuplicates(["copy"]).select(
+        F.monotonically_increasing_id().alias("id"), F.col("id").alias("first_id"), "copy", "copies", "shingles", "bands",
+        "minhash").checkpoint()
 
     banded = compared.select("id", F.explode("bands").alias("group"))
     buckets = banded.groupBy("group").agg(
@@ -230,41 +224,72 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "group", "i", "j", "id", "minhash").mapInPandas(_bucket_links(least), "src long, dst long")
     groups = connected_components(links).checkpoint()
 
-    sized = groups.join(compared.select(F.col("id").alias("vertex"), "copies", "shingles"), "vertex")
-    sized = sized.select(F.col("vertex").alias("id"), F.col("component").alias("group"), "copies", "shingles")
+    sized = groups.join(compared.select(F.col("id").alias("vertex"), "first_id", "copy", "copies", "shingles"), "vertex")
+    sized = sized.select(F.col("vertex").alias("number"), F.col("component").alias("group"), F.col("first_id").alias("id"), "copy",
+                         "copies", "shingles")
     parts = sized.groupBy("group").agg(F.count(F.lit(1)).alias("rows"), F.sum("shingles").alias("n")).select(
         "group", "rows", F.ceil(F.col("n") / BLOCK_SHINGLES).alias("parts"))
     members = join_unique(sized, parts, ["group"], groups.count()).drop("shingles")
-    texts = named.join(members, "id").dropDuplicates(["id"])
+    texts = named.join(members, ["id", "copy"]).dropDuplicates(["number"]).select(
+        F.col("number").alias("id"), "group", "parts", "copies", "text")
     found = _pairs_of_blocks(texts, "parts").select("group", "i", "j", "block", "id", "copies", "text").mapInPandas(
         _verified(words, threshold, least), "id long, linked long, texts long, docs long").checkpoint()
 
     classes = connected_components(found.select(F.col("id").alias("src"), F.col("linked").alias("dst")))
+    classes = classes.join(compared.select(F.col("id").alias("vertex"), "first_id", "copy"), "vertex").checkpoint()
+    first = classes.groupBy("component").agg(
+        F.min(F.struct("first_id", "copy")).alias("first"), F.count(F.lit(1)).alias("rows"))
+    classes = join_unique(classes.select("vertex", "component"), first, ["component"], classes.count())
     counts = found.groupBy("id").agg(F.sum("texts").alias("texts"), F.sum("docs").alias("docs"))
-    counts = counts.join(classes.select(F.col("vertex").alias("id"), "component"), "id", "left")
-    per_text = copies.join(counts.withColumnRenamed("id", "first_id"), "first_id", "left").select(
-        "copy", "rows", F.coalesce("component", "first_id").alias("class_id"),
+    counts = counts.join(classes.select(F.col("vertex").alias("id"), "first"), "id", "left")
+    counts = compared.select("id", "copy").join(counts, "id").drop("id")
+    per_text = copies.join(counts, "copy", "left").select(
+        "copy", "rows", F.coalesce("first", F.struct("first_id", "copy")).alias("first"),
         (F.coalesce("docs", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("texts", F.lit(0)).alias("n_linked_texts"))
     result = join_unique(sketches.select("id", "copy"), per_text, ["copy"], sketches.count(), "left").select(
-        F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"),
+        "id", "copy", F.coalesce("first.first_id", "id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("n_linked_texts", F.lit(0)).cast("long").alias("n_linked_texts"))
+        F.coalesce("n_linked_texts", F.lit(0)).cast("long").alias("n_linked_texts"),
+        F.coalesce((F.col("first.first_id") == F.col("id")) & (F.col("first.copy") == F.col("copy")), F.lit(True)).alias("stands_for"))
     forget_checkpoint(groups)
-    unnamed = source.where("id IS NULL").select(
-        F.col("id").alias(id_col), *(F.lit(None).cast("long").alias(c) for c in ("class_id", "n_links", "n_linked_texts")))
-    return result.unionByName(unnamed)
+    return result
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """One row per document with its class of near duplicates.
+
+    Documents link if the Jaccard similarity of their sets of ``words``-word
+    shingles (default 5) is at least ``threshold`` (0.8); classes are the
+    connected components.  ``tolerance`` (0.00001) is the posterior probability
+    below which a pair is dropped unverified.  ``text_col`` names the texts.
+    Ids are integers.  Output: the id, class_id (smallest id of the class),
+    n_links (other documents linked to this one, exact copies included),
+    n_linked_texts (different texts among them).
+
+    Null or wordless texts are alone in their class.  Texts shorter than
+    ``words`` words have one shingle.  Equal rows count as one document; each
+    different text of a repeated id is compared, and two classes can then have
+    the same smallest id.  A row without id has no class and no links.
+    """
+    nothing = (F.lit(None).cast("long").alias(c) for c in ("class_id", "n_links", "n_linked_texts"))
+    unnamed = docs.where(F.col(id_col).isNull()).select(F.col(id_col).cast("long").alias(id_col), *nothing)
+    found = _classified(docs, id_col, **options)
+    return found.select(F.col("id").alias(id_col), "class_id", "n_links", "n_linked_texts").unionByName(unnamed)
 
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """The documents without near duplicates: of each class, the row with the smallest id stays.
+    """The documents without near duplicates: of each class, the text with the smallest id stays.
 
-    Rows without doc_id stay too, since no link can name them.
+    If one id has several texts of a class, the one with the smallest digest
+    stays.  Rows without doc_id stay too, since no link can name them.
     """
-    classes = near_duplicates(docs, **options)
-    first = classes.where("doc_id = class_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    first = _classified(docs, **options).where("stands_for").select(
+        F.col("id").alias("__its_id"), F.coalesce("copy", F.lit("")).alias("__its_copy")).distinct()
+    digest = F.coalesce(F.md5(F.col("text").cast("binary")), F.lit(""))
+    named = docs.where("doc_id IS NOT NULL").withColumn("__digest", digest)
+    kept = named.join(first, (F.col("doc_id") == F.col("__its_id")) & (F.col("__digest") == F.col("__its_copy")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "__digest"]).select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def run_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
