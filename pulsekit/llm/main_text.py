@@ -8,6 +8,7 @@ page itself marks the surroundings as content or as furniture.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -32,8 +33,10 @@ MARKS = set("""ad ads advert adverts advertisement advertising sponsor sponsored
     navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead footer copyright comment comments
     commentlist respond disqus replies social share sharing related recommended widget toolbar hidden""".split())
 CONTENT = {"article", "main"}
-#: A class name with one of these words, such as has-sidebar, tells about the layout and marks nothing.
-LAYOUT = {"has", "no", "not", "with", "without"}
+#: Words that may stand beside a furniture word in a class name, as in site-footer.  Any other word, as in share-price or
+#: has-sidebar, says that the name means something else.
+NEUTRAL = set("""area bar block bottom box btn button buttons container global icons inner item left links list main page
+    panel post primary right secondary section site top wrap wrapper""".split())
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>"""
                   r"""|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)""", re.S)
@@ -55,26 +58,44 @@ LABELLED = """
 0 1   3 0.3   1 0.0   2 0.5  1
 0 1   4 1.0   3 1.0   2 1.0  1
 0 1   2 0.5   0 0.0   1 1.0  1
+0 1   4 0.0   3 1.0   2 1.0  1
+0 1   1 0.0   2 1.0   1 1.0  1
+0 1   5 0.0   3 1.0   0 0.0  1
+0 1   1 1.0   1 1.0   1 1.0  1
+0 1   2 1.0  60 0.0   0 0.0  1
 0 1   1 0.0   2 0.0   0 0.0  1
 0 1  10 0.9   5 1.0   6 1.0  1
 0 0  70 0.0  60 0.0  80 0.0  1
 0 0  45 0.1   4 0.0  50 0.0  1
 0 0  25 0.0  30 0.0  40 0.1  1
 0 0   6 0.0   3 1.0  60 0.0  1
+0 0   3 0.0   1 1.0   9 0.0  1
+0 0   2 0.0   3 1.0   4 0.0  1
 0 0   4 0.0  50 0.0  70 0.0  1
+0 0   3 0.0   3 0.0   2 0.0  1
+0 0   1 0.0   2 0.0   1 0.0  1
+0 0   2 0.0  40 0.0   0 0.0  1
+0 0   4 0.0  30 0.0   2 1.0  1
+0 0   3 0.0   0 0.0   0 0.0  1
 0 0  35 0.0   2 1.0   3 1.0  1
+0 0  60 0.0   1 1.0   0 0.0  1
 0 0  18 0.2  40 0.0   2 1.0  1
+0 0  12 0.3  50 0.0  40 0.0  1
+0 0   4 1.0  60 0.0  50 0.0  1
+0 0   2 1.0   9 0.0  12 0.0  1
 0 0   1 1.0   1 1.0   1 1.0  0
 0 0   3 1.0   0 0.0   2 1.0  0
+0 0   2 1.0   0 0.0  60 0.0  0
 0 0   5 0.9   3 1.0   4 1.0  0
 0 0   3 1.0   2 1.0  80 0.0  0
-0 0   2 0.0   3 1.0   4 0.0  0
-0 0   2 1.0  70 0.0  60 0.0  0
+0 0   2 1.0  70 0.0   3 1.0  0
+0 0   2 1.0  60 0.0   0 0.0  0
 0 0  20 0.9   5 1.0   6 1.0  0
+0 0   1 0.0   3 1.0   2 1.0  0
 0 0   4 0.0   2 1.0   3 1.0  0
+0 0   5 0.0   3 1.0   0 0.0  0
 0 0   6 0.3   4 0.5   0 0.0  0
-0 0   3 0.0   3 0.0   2 0.0  0
-0 0  12 0.8  60 0.0   5 1.0  0
+0 0   2 0.0   1 1.0   1 1.0  0
 1 0   1 1.0   1 1.0   1 1.0  0
 1 0   9 0.1  70 0.0   0 0.0  0
 1 0  12 0.0   1 1.0   8 0.0  0
@@ -129,8 +150,8 @@ def _furniture(name: str, attributes: str, in_content: bool) -> int:
     for what, *values in _MARKED.findall(attributes):
         role = what.lower() == "role"
         for value in "".join(values).lower().split():
-            found = set(re.split(r"[^a-z]+", value))
-            if found & (ROLES if role else MARKS) and not found & LAYOUT:
+            found = set(re.findall(r"[a-z]+", value))
+            if value in ROLES if role else found & MARKS and found <= MARKS | NEUTRAL:
                 level = max(level, 2 if role and name not in CONTENT else 1)
     return level
 
@@ -139,6 +160,7 @@ def blocks(html: str) -> list[tuple[str, int, float, int, int]]:
     """(text, words, link share, furniture around it, content element around it) of every block with text."""
     out, parts, linked = [], [], []
     stack: list[tuple[str, int, int]] = []  # open elements, and what was around each
+    opened: Counter[str] = Counter()
     furniture = content = at = 0
     in_link = False
 
@@ -178,15 +200,17 @@ def blocks(html: str) -> list[tuple[str, int, float, int, int]]:
                 continue
             if not end:
                 stack.append((name, furniture, content))
+                opened[name] += 1
                 level = _furniture(name, attributes, content > 0)
                 if name not in CONTENT or level == 2:
                     furniture = max(furniture, level)
                 elif furniture == 1 and not content and (name == "main" or not level):
                     furniture = 0  # the marks were those of a wrapper around the content
                 content = int(content or name in CONTENT)
-            elif any(name == s[0] for s in stack):
+            elif opened[name]:
                 while True:
                     was, furniture, content = stack.pop()
+                    opened[was] -= 1
                     if was == name:
                         break
     add(html[at:])
