@@ -4,8 +4,9 @@ If a passage of a document differs from a benchmark item by few edits, the
 two share many character q-grams, all on nearby diagonals (document position
 minus item position).  Each task holds the q-grams of one block of items,
 counts hits in overlapping bands of diagonals, and aligns only the regions
-whose count meets the bound that the edit budget implies.  Short items would
-match by chance that way; they are found as exact runs of whole words.
+whose count meets the bound that the edit budget implies.  The shorter an item
+is, the fewer edits leave it enough q-grams to be told from chance.  Items too
+short for any edit are found as exact runs of whole words.
 """
 
 from __future__ import annotations
@@ -19,11 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekit.llm.words import mixed
+from pulsekit.session import checkpoint_root
 
 #: Characters in a q-gram, and the edits allowed as a share of an item's length.
 Q, EDIT_SHARE = 8, 0.08
-#: Items with fewer letters and digits have to occur unedited and as whole words, else they are found by chance.
-LEAST_CHARS = 40
+#: Q-grams that have to be left of an item in spite of its edits.
+LEAST_HITS = 3
+#: Regions aligned at a time.
+ALIGNED = 256
 #: Characters of benchmark text that each task holds at a time.
 BLOCK_CHARS = 4_000_000
 
@@ -82,25 +86,41 @@ class _Runs:
         return (self.sums[starts + length] - self.sums[starts]) * self.back[starts]
 
 
-def aligned(item: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int]:
-    """Fewest edits that turn ``item`` into any part of ``region``, and where that part ends.
+def edit_budget(length: int) -> int:
+    """Most edits allowed in an item: 8% of its characters, but so few that some of its q-grams are sure to be left."""
+    return max(min(int(EDIT_SHARE * length), (length - Q + 1 - LEAST_HITS) // Q), 0)
 
-    The edits are budget + 1 if they exceed the budget.
 
-    ``region`` starts up to 2 * budget characters before the passage, so the
+def aligned(items: list[np.ndarray], regions: list[np.ndarray], budget: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair, the fewest edits that turn the item into any part of the region, and where that part ends.
+
+    The edits are budget + 1 if they exceed the budget.  Pairs are dropped as
+    soon as they do, all others go on together.
+
+    A region starts up to 2 * budget characters before the passage, so the
     alignment stays within a band of 4 * budget + 1 diagonals.
     """
     width = 4 * budget + 1
-    steps = np.arange(width)
-    row = np.zeros(width, dtype=np.int64)
-    padded = np.r_[region.astype(np.int64), np.full(len(item) + width, -1)]
-    for i, c in enumerate(item):
-        new = row + (padded[i:i + width] != c)
-        new[:-1] = np.minimum(new[:-1], row[1:] + 1)
-        row = np.minimum.accumulate(new - steps) + steps
-        if row.min() > budget:
-            return budget + 1, 0
-    return int(row.min()), len(item) + int(row.argmin())
+    steps, lengths = np.arange(width), np.array([len(i) for i in items])
+    codes = np.full((len(items), lengths.max()), -2, dtype=np.int64)
+    padded = np.full((len(items), lengths.max() + width), -1, dtype=np.int64)
+    for k, (item, region) in enumerate(zip(items, regions)):
+        codes[k, :len(item)], padded[k, :len(region)] = item, region[:padded.shape[1]]
+    edits, ends = np.full(len(items), budget + 1), np.zeros(len(items), dtype=np.int64)
+    which, row = np.arange(len(items)), np.zeros((len(items), width), dtype=np.int64)
+    for i in range(lengths.max()):
+        new = row + (padded[:, i:i + width] != codes[:, i, None])
+        new[:, :-1] = np.minimum(new[:, :-1], row[:, 1:] + 1)
+        row = np.minimum.accumulate(new - steps, axis=1) + steps
+        least, done = row.min(axis=1), lengths == i + 1
+        found = done & (least <= budget)
+        edits[which[found]], ends[which[found]] = least[found], i + 1 + row[found].argmin(axis=1)
+        going = ~done & (least <= budget)
+        if not going.any():
+            break
+        if 4 * going.sum() < 3 * len(going):
+            which, lengths, codes, padded, row = (a[going] for a in (which, lengths, codes, padded, row))
+    return edits, ends
 
 
 class _Items:
@@ -110,11 +130,11 @@ class _Items:
         found = [(i, normalized(t)[0]) for i, t in zip(ids, texts)]
         self.short: dict[int, dict[int, list[tuple[int, np.ndarray]]]] = {}
         for i, c in found:
-            if 0 < len(c) < LEAST_CHARS:
+            if len(c) and not edit_budget(len(c)):
                 key = int(_Runs(c).hashes(np.zeros(1, np.int64), len(c))[0])
                 self.short.setdefault(len(c), {}).setdefault(key, []).append((i, c))
         self.keys = {n: np.array(sorted(own), np.uint64) for n, own in self.short.items()}
-        found = [(i, c) for i, c in found if len(c) >= LEAST_CHARS]
+        found = [(i, c) for i, c in found if edit_budget(len(c))]
         self.ids, self.codes = [i for i, _ in found], [c for _, c in found]
         grams = [qgrams(c) for c in self.codes]
         flat = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
@@ -122,7 +142,7 @@ class _Items:
         self.grams = flat[order]
         self.item = np.repeat(np.arange(len(grams)), np.array([len(g) for g in grams], dtype=np.int64))[order]
         self.at = np.concatenate([np.arange(len(g)) for g in grams] or [np.zeros(0, np.int64)])[order]
-        self.budget = np.array([int(EDIT_SHARE * len(c)) for c in self.codes], dtype=np.int64)
+        self.budget = np.array([edit_budget(len(c)) for c in self.codes], dtype=np.int64)
         self.present = np.zeros(1 << 22, dtype=bool)
         self.present[(self.grams >> np.uint64(42)).astype(np.int64)] = True
 
@@ -164,24 +184,26 @@ class _Items:
         if not len(item):
             return
         # bands as wide as two budgets start at every budget, so that any window of one budget lies in one of them
-        step = np.maximum(self.budget[item], 1)
+        step = self.budget[item]
         band = (diagonal + len(codes)) // step
         keys = np.r_[item * (1 << 40) + band, item * (1 << 40) + band - 1]
         keys, n = np.unique(keys, return_counts=True)
         item, band = keys >> 40, keys & ((1 << 40) - 1)
         size = np.array([len(c) for c in self.codes], dtype=np.int64)[item]
-        enough = n >= np.maximum(size - Q + 1 - Q * self.budget[item], 3)
+        enough = n >= size - Q + 1 - Q * self.budget[item]
+        item, band = item[enough], band[enough]
         best: dict[int, tuple[int, int]] = {}
-        for i, b in zip(item[enough].tolist(), band[enough].tolist()):
-            budget = int(self.budget[i])
-            start = b * max(budget, 1) - len(codes) - budget
-            from_ = max(start, 0)
-            region = codes[from_:start + len(self.codes[i]) + 4 * max(budget, 1)]
-            if start < 0:
-                region = np.r_[np.full(-start, 0, np.uint32), region]
-            found, end = aligned(self.codes[i], region, budget)
-            if found <= budget and found < best.get(i, (budget + 1, 0))[0]:
-                best[i] = found, start + end - len(self.codes[i])
+        for budget in np.unique(self.budget[item]).tolist():
+            own = np.flatnonzero(self.budget[item] == budget)
+            for at in range(0, len(own), ALIGNED):
+                some = item[own[at:at + ALIGNED]].tolist()
+                starts = (band[own[at:at + ALIGNED]] * budget - len(codes) - budget).tolist()
+                items = [self.codes[i] for i in some]
+                regions = [np.r_[np.zeros(max(-a, 0), np.uint32), codes[max(a, 0):max(a + len(c) + 4 * budget, 0)]]
+                           for a, c in zip(starts, items)]
+                for i, a, edits, end in zip(some, starts, *(x.tolist() for x in aligned(items, regions, budget))):
+                    if edits < best.get(i, (budget + 1, 0))[0]:
+                        best[i] = edits, a + end - len(self.codes[i])
         for i, (found, start) in best.items():
             start = min(max(start, 0), len(places) - 1)
             end = min(start + len(self.codes[i]), len(places)) - 1
@@ -193,12 +215,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Case, spacing and punctuation don't count.  Output: doc_id, text_hash,
     item_id, start, end (of the passage in the text; exact without
-    edits, else to within their number), edits.  The benchmark is read in blocks of bounded size, and each
-    block is compared with all documents.  Items with fewer than 40 letters
+    edits, else to within their number), edits.  Items with fewer than 18 letters
     and digits are found only unedited and as whole words, the first time that
     they occur.  Null texts and items without letters and digits match nothing;
     repeated rows are reported once.
+
+    The benchmark is read in blocks of bounded size.  Each is compared with all
+    documents, and its matches are stored before the next one is read.
     """
+    checkpoint_root(docs.sparkSession)
     sized = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
     blocks = 1 + (sized.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
@@ -214,7 +239,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     [(d, h, *m) for d, h, text in batch.itertuples(index=False) for m in index.matches(text)],
                     columns=["doc_id", "text_hash", "item_id", "start", "end", "edits"])
 
-        found = texts.mapInPandas(find, "doc_id long, text_hash long, item_id long, start long, end long, edits long")
+        found = texts.mapInPandas(find, "doc_id long, text_hash long, item_id long, start long, end long, edits long").checkpoint()
         out = found if out is None else out.unionByName(found)
     return out.distinct()
 
