@@ -207,8 +207,10 @@ def _limits(sound: DataFrame) -> DataFrame:
         F.min("chars_per_token").alias("chars_per_token_any"), F.min("token_entropy").alias("token_entropy_any"),
         F.max("byte_share").alias("byte_share_any"), F.count(F.lit(1)).alias("languages")).where(
             F.col("languages") >= LEAST_LANGUAGES)
+    # the more texts a language has, the less the other languages' bands count
+    trust = F.greatest(F.least(F.col("texts") / ENOUGH - 0.5, F.lit(1.0)), F.lit(0.0))
     return own.join(widest, ["script", "length"], "left").select(*like, *(
-        F.when(F.col("texts") < ENOUGH, F.coalesce(f"{m}_any", m)).otherwise(F.col(m)).alias(f"{m}_limit") for m in BANDS))
+        (trust * F.col(m) + (1 - trust) * F.coalesce(f"{m}_any", m)).alias(f"{m}_limit") for m in BANDS))
 
 
 def judged(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -223,9 +225,10 @@ def judged(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     byte tokens than the median of such texts that pass the basic rules,
     by more than ``BANDS`` median absolute deviations.  The other directions
     never reject.  Copies of a text count once.  Documents without a language
-    have bands of their own.  A language of fewer than 30 different texts is
-    held to the widest band among the other languages of a similar script, or
-    to its own if there are fewer than three of them.  If most texts of a language are noise over
+    have bands of their own.  A language of up to 15 different texts is held to
+    the widest band among the other languages of a similar script; from there
+    to 45 texts its limits move to its own band.  With fewer than three such
+    languages it has only its own.  If most texts of a language are noise over
     several neighbouring length classes, they pass as typical.
     """
     checkpoint_root(docs.sparkSession)
