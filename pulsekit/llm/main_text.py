@@ -71,6 +71,8 @@ LABELLED = """
 0 0   6 0.0   3 1.0  60 0.0  1
 0 0   3 0.0   1 1.0   9 0.0  1
 0 0   2 0.0   3 1.0   4 0.0  1
+0 0   3 0.0   3 1.0   1 0.0  1
+0 0   4 0.0   2 1.0   2 0.0  1
 0 0   4 0.0  50 0.0  70 0.0  1
 0 0   3 0.0   3 0.0   2 0.0  1
 0 0   1 0.0   2 0.0   1 0.0  1
@@ -92,6 +94,7 @@ LABELLED = """
 0 0   2 1.0  60 0.0   0 0.0  0
 0 0  20 0.9   5 1.0   6 1.0  0
 0 0   1 0.0   3 1.0   2 1.0  0
+0 0   2 0.0   2 1.0   6 1.0  0
 0 0   4 0.0   2 1.0   3 1.0  0
 0 0   5 0.0   3 1.0   0 0.0  0
 0 0   6 0.3   4 0.5   0 0.0  0
@@ -105,7 +108,7 @@ LABELLED = """
 1 1   3 1.0  80 0.0   3 1.0  0
 1 1  15 0.0  60 0.0  70 0.0  0
 """
-DEPTH = 5
+DEPTH = 7
 
 
 def grow(x: np.ndarray, y: np.ndarray, depth: int = DEPTH):
