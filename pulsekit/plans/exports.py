@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import secrets
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,7 +52,7 @@ def _keyed(secret: str, *values: Column | str) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(secret), *texts).cast("binary"), 256)
 
 
-def employee_pseudonym(secret: str, company: str = "companyAlias", employee: str = "employee") -> Column:
+def with_pseudonyms(rows: DataFrame, secret: str, company: str = "companyAlias", employee: str = "employee") -> DataFrame:
     """Employee numbers above 0 become others above 0, by a secret permutation that each company has of its own.
 
     A number is cut in two parts, and in turn each is changed by a keyed digest
@@ -60,19 +61,26 @@ def employee_pseudonym(secret: str, company: str = "companyAlias", employee: str
     """
     its_company = F.coalesce(F.concat(F.lit("="), company), F.lit(""))
 
-    def digest(step: int, part: Column) -> Column:
-        return F.conv(F.substring(_keyed(secret, "employee", its_company, str(step), part), 1, 8), 16, 10).cast("long")
+    def changed(step: int, left: Column, right: Column) -> Column:
+        """The left part after an even step, the right part after an odd one."""
+        own, other, mask = (right, left, RIGHT_MASK) if step % 2 else (left, right, LEFT_MASK)
+        digest = F.substring(_keyed(secret, "employee", its_company, str(step), other), 1, 8)
+        return own.bitwiseXOR(F.conv(digest, 16, 10).cast("long").bitwiseAND(F.lit(mask)))
 
-    def permuted(number: Column) -> Column:
-        left, right = F.shiftright(number, RIGHT_BITS), number.bitwiseAND(F.lit(RIGHT_MASK))
-        for step in (0, 2):
-            left = left.bitwiseXOR(digest(step, right).bitwiseAND(F.lit(LEFT_MASK)))
-            right = right.bitwiseXOR(digest(step + 1, left))
+    def joined(left: Column, right: Column) -> Column:
         return F.shiftleft(left, RIGHT_BITS).bitwiseOR(right)
 
+    parts = F.col("__left"), F.col("__right")
+    new = rows.withColumns({"__left": F.shiftright(employee, RIGHT_BITS),
+                            "__right": F.col(employee).bitwiseAND(F.lit(RIGHT_MASK))})
+    zero = F.lit(0).cast("long"), F.lit(0).cast("long")
+    for step in range(4):  # a column for each step, so that each digest is computed once
+        new = new.withColumn(("__left", "__right")[step % 2], changed(step, *parts))
+        part = changed(step, *zero)
+        zero = (zero[0], part) if step % 2 else (part, zero[1])
     # the one number that would become 0 gets what 0 would become
-    new = F.coalesce(F.nullif(permuted(F.col(employee)), F.lit(0).cast("long")), permuted(F.lit(0).cast("long")))
-    return F.when(is_valid(employee), new).otherwise(F.col(employee))
+    pseudonym = F.when(joined(*parts) == 0, joined(*zero)).otherwise(joined(*parts))
+    return new.withColumn(employee, F.when(is_valid(employee), pseudonym).otherwise(F.col(employee))).select(rows.columns)
 
 
 def anonymize_exports(spark: SparkSession, base_dir: str, out_dir: str, secret: str) -> DataFrame:
@@ -83,18 +91,21 @@ def anonymize_exports(spark: SparkSession, base_dir: str, out_dir: str, secret:
     and random, and keep it apart from ``out_dir``.  Output, from the copies:
     company, employee, and the rows of each person in each table.
     """
-    people = []
-    for table in RAW_TABLES:
+
+    def publish(table: str) -> DataFrame:
         raw = read_raw(spark, os.path.join(base_dir, f"{table}.parquet"), table)
-        new = {"employee": employee_pseudonym(secret),
-               "companyAlias": F.when(F.col("companyAlias").isNotNull(), _keyed(secret, "company", F.col("companyAlias"))),
+        new = {"companyAlias": F.when(F.col("companyAlias").isNotNull(), _keyed(secret, "company", F.col("companyAlias"))),
                "commentId": F.when(F.col("commentId").isNotNull(), _keyed(secret, "comment", F.col("commentId")))
                if "commentId" in raw.columns else None,
                "txt": F.lit(None).cast("string")}
         path = os.path.join(out_dir, table)
-        write_table(raw.select(*(new[c].alias(c) if c in new else F.col(c) for c in raw.columns)), path)
-        people.append(spark.read.parquet(path).where(is_valid() & F.col("companyAlias").isNotNull()).select(
-            F.col("companyAlias").alias("company"), "employee", F.lit(table).alias("its_table")))
+        named = with_pseudonyms(raw, secret)
+        write_table(named.select(*(new[c].alias(c) if c in new else F.col(c) for c in raw.columns)), path)
+        return spark.read.parquet(path).where(is_valid() & F.col("companyAlias").isNotNull()).select(
+            F.col("companyAlias").alias("company"), "employee", F.lit(table).alias("its_table"))
+
+    with ThreadPoolExecutor() as pool:
+        people = list(pool.map(publish, RAW_TABLES))
     names = {"churn": "n_roster", "votes": "n_votes", "comments": "n_comments", "comment_interactions": "n_reactions"}
     return reduce(DataFrame.unionByName, people).groupBy("company", "employee").agg(
         *(F.count_if(F.col("its_table") == table).alias(name) for table, name in names.items()))

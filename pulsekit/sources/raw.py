@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -183,19 +184,38 @@ class Tables:
     reactions: DataFrame
 
 
-def load_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> Tables:
-    """Read and normalize the four exports found in ``base_dir``.
+class StoredTables:
+    """The four normalized tables of one export folder, each opened when it is first used."""
 
-    Files are expected as ``<base_dir>/<raw table name>.parquet`` (or ``.csv``).
-    """
-    ext = "parquet" if fmt == "parquet" else "csv"
+    def __init__(self, spark: SparkSession, base_dir: str, fmt: str = "parquet"):
+        self._source = spark, base_dir, fmt
 
-    def load(name: str) -> DataFrame:
+    def _load(self, name: str) -> DataFrame:
+        spark, base_dir, fmt = self._source
+        ext = "parquet" if fmt == "parquet" else "csv"
         return normalize(name, read_raw(spark, os.path.join(base_dir, f"{name}.{ext}"), name, fmt))
 
-    return Tables(
-        roster=load("churn"),
-        votes=load("votes"),
-        comments=load("comments"),
-        reactions=load("comment_interactions"),
-    )
+    @cached_property
+    def roster(self) -> DataFrame:
+        return self._load("churn")
+
+    @cached_property
+    def votes(self) -> DataFrame:
+        return self._load("votes")
+
+    @cached_property
+    def comments(self) -> DataFrame:
+        return self._load("comments")
+
+    @cached_property
+    def reactions(self) -> DataFrame:
+        return self._load("comment_interactions")
+
+
+def load_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> StoredTables:
+    """Read and normalize the four exports found in ``base_dir``.
+
+    Files are expected as ``<base_dir>/<raw table name>.parquet`` (or ``.csv``).
+    A table that is never used is never opened.
+    """
+    return StoredTables(spark, base_dir, fmt)

@@ -54,9 +54,15 @@ def test_anonymized_copies(spark, data_root, scratch_dir, dataset):
 def test_employee_pseudonyms_never_meet(spark):
     ids = spark.range(1, 20001).withColumnRenamed("id", "employee").withColumn("companyAlias", F.lit("a"))
     edges = spark.createDataFrame([(2**63 - 1, "a"), (2**32, "a"), (0, "a"), (-3, "a"), (None, "a"), (7, None)], ids.schema.simpleString()[7:-1].replace(":", " ").replace(",", ", "))
-    new = ids.unionByName(edges).withColumn("new", X.employee_pseudonym("made-up secret"))
+
+    def named(rows, secret):
+        return X.with_pseudonyms(rows.withColumn("new", F.col("employee")), secret, employee="new")
+
+    new = named(ids.unionByName(edges), "made-up secret")
     real = new.where("employee > 0")
     assert real.select("new").distinct().count() == real.count() == real.where("new > 0").count() == 20003
     assert sorted(r.new for r in new.where("employee <= 0").collect()) == [-3, 0]
-    a, b = (ids.withColumn("new", X.employee_pseudonym(s)).first().new for s in ("one", "two"))
+    a, b = (named(ids, s).first().new for s in ("one", "two"))
     assert a != b
+    plan = named(ids, "one").select("new")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("sha2(") <= 4 + 11  # one for each step, and those for the number that would become 0
