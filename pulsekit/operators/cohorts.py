@@ -191,20 +191,28 @@ def restrict_companies(df: DataFrame, companies, column: str = "company") -> Dat
     return df.where(F.col(column).isin(list(companies)))
 
 
+def participants(voter_rows: DataFrame, activity: DataFrame, keys: Sequence[str] = PERSON, flag: str = "stayed") -> DataFrame:
+    """Each voter once per status, with ``active``: whether they appear in ``activity``.
+
+    ``voter_rows`` are roster rows (already filtered); status is read per row,
+    not resolved, so a person with both a quit and a stay row comes twice.
+    ``activity`` is any table with the key columns.  It is reduced to distinct
+    keys before the left join, so the join cannot fan out.
+    """
+    voters = voter_rows.select(*keys, flag).distinct()
+    active = activity.select(*keys).distinct().withColumn("active", F.lit(True))
+    return voters.join(active, on=list(keys), how="left").withColumn("active", F.coalesce("active", F.lit(False)))
+
+
 def funnel(voter_rows: DataFrame, activity: DataFrame, keys: Sequence[str] = PERSON,
            group: str = "company", flag: str = "stayed") -> DataFrame:
     """Per group and status: voters and the share of them with any activity.
 
-    ``voter_rows`` are roster rows (already filtered); status is read per row,
-    not resolved, so a person with both a quit and a stay row counts in both
-    cohorts.  ``activity`` is any table with the key columns.  Activity is
-    reduced to distinct keys before the left join, so the join cannot fan
-    out, and the counts are plain ``count_if`` over distinct rows (no Expand).
+    A person with both a quit and a stay row counts in both cohorts.  The
+    counts are plain ``count_if`` over distinct rows (no Expand).
     """
-    voters = voter_rows.select(*keys, flag).distinct()
-    active = activity.select(*keys).distinct().withColumn("_active", F.lit(True))
-    joined = voters.join(active, on=list(keys), how="left")
-    is_active = F.coalesce(F.col("_active"), F.lit(False))
+    joined = participants(voter_rows, activity, keys, flag)
+    is_active = F.col("active")
     quit = F.col(flag) == F.lit(False)
     stay = F.col(flag) == F.lit(True)
     out = joined.groupBy(group).agg(

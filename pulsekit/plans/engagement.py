@@ -63,7 +63,7 @@ def _multiplicity(df: DataFrame) -> DataFrame:
     )
 
 
-def _voter_rows(roster: DataFrame, companies: Companies) -> DataFrame:
+def voter_rows(roster: DataFrame, companies: Companies) -> DataFrame:
     """Roster rows of valid persons counted as voters (num_votes > 0) in the listed companies."""
     rows = valid_rows(roster).where(F.col("num_votes") > 0)
     return restrict_companies(rows, companies)
@@ -71,7 +71,7 @@ def _voter_rows(roster: DataFrame, companies: Companies) -> DataFrame:
 
 def voters(roster: DataFrame, companies: Companies) -> DataFrame:
     """Voters of the listed companies with one status from their voter rows (quit wins)."""
-    return resolve_status(_voter_rows(roster, companies).select("company", "employee", "stayed"))
+    return resolve_status(voter_rows(roster, companies).select("company", "employee", "stayed"))
 
 
 def vote_to_comment_funnel(roster: DataFrame, comments: DataFrame, companies: Companies | None = None,
@@ -80,7 +80,7 @@ def vote_to_comment_funnel(roster: DataFrame, comments: DataFrame, companies: Co
     if companies is None:
         companies = eligible_companies(roster, min_per_status)
     activity = valid_rows(comments)
-    return funnel(_voter_rows(roster, companies), activity)
+    return funnel(voter_rows(roster, companies), activity)
 
 
 def vote_to_reaction_funnel(roster: DataFrame, reactions: DataFrame, companies: Companies | None = None,
@@ -89,7 +89,7 @@ def vote_to_reaction_funnel(roster: DataFrame, reactions: DataFrame, companies:
     if companies is None:
         companies = eligible_companies(roster, min_per_status)
     activity = valid_rows(reactions)
-    return funnel(_voter_rows(roster, companies), activity)
+    return funnel(voter_rows(roster, companies), activity)
 
 
 def comment_cohort(roster: DataFrame, comments: DataFrame, min_per_status: int = 10,
@@ -97,7 +97,7 @@ def comment_cohort(roster: DataFrame, comments: DataFrame, min_per_status: int =
     """Eligible companies whose quit voters wrote at least ``min_quit_comments`` distinct comments."""
     eligible = eligible_companies(roster, min_per_status)
     quit_voters = (
-        _voter_rows(roster, eligible).where(F.col("stayed") == F.lit(False)).select(*PERSON).distinct()
+        voter_rows(roster, eligible).where(F.col("stayed") == F.lit(False)).select(*PERSON).distinct()
     )
     written = comments.join(quit_voters, list(PERSON), "left_semi").where(F.col("comment_id").isNotNull())
     return (
@@ -115,7 +115,7 @@ def reaction_cohort(roster: DataFrame, reactions: DataFrame, min_per_status: int
     return f.where(F.col("active_quit") >= min_quit_reactors).select("company")
 
 
-def _kept_voter_comments(roster: DataFrame, comments: DataFrame, companies: Companies) -> DataFrame:
+def kept_voter_comments(roster: DataFrame, comments: DataFrame, companies: Companies) -> DataFrame:
     """Comments by the listed companies' voters, one kept row per comment id, with the author's status."""
     v = voters(roster, companies)
     joined = comments.join(v, list(PERSON), "inner")
@@ -139,7 +139,7 @@ def comment_reception(roster: DataFrame, comments: DataFrame, companies: Compani
     """Likes, dislikes and responses received per comment, by the author's status."""
     if companies is None:
         companies = comment_cohort(roster, comments, min_per_status, min_quit_comments)
-    return _reception(_kept_voter_comments(roster, comments, companies), ["stayed"])
+    return _reception(kept_voter_comments(roster, comments, companies), ["stayed"])
 
 
 def comment_reception_by_company(roster: DataFrame, comments: DataFrame, companies: Companies | None = None,
@@ -147,7 +147,7 @@ def comment_reception_by_company(roster: DataFrame, comments: DataFrame, compani
     """Comment reception for each selected company and status."""
     if companies is None:
         companies = comment_cohort(roster, comments, min_per_status, min_quit_comments)
-    return _reception(_kept_voter_comments(roster, comments, companies), ["company", "stayed"])
+    return _reception(kept_voter_comments(roster, comments, companies), ["company", "stayed"])
 
 
 def reacted_comment_count(reactions: DataFrame, companies: Companies | None = None,
@@ -163,6 +163,18 @@ def reacted_comment_count(reactions: DataFrame, companies: Companies | None = No
     return n
 
 
+def reactions_given(roster: DataFrame, reactions: DataFrame, companies: Companies) -> DataFrame:
+    """Likes and dislikes given by each voter of the listed companies who reacted: stayed, person, n_likes, n_dislikes."""
+    v = voters(roster, companies)
+    # one reaction per (person, comment) first: a partial aggregation, so
+    # repeated rows and a very active reactor shrink before the join
+    kept = kept_reaction_flags(valid_rows(reactions), ["company", "employee", "comment_id"]).join(v, list(PERSON), "inner")
+    has_id = F.col("comment_id").isNotNull()
+    return kept.groupBy("stayed", "company", "employee").agg(
+        F.count_if(F.col("liked") & has_id).alias("n_likes"), F.count_if(F.col("disliked") & has_id).alias("n_dislikes")
+    )
+
+
 def reaction_summary(roster: DataFrame, reactions: DataFrame, companies: Companies | None = None,
                      min_per_status: int = 10, min_quit_reactors: int = 2) -> DataFrame:
     """Likes and dislikes given by quit versus staying voters who reacted.
@@ -174,16 +186,9 @@ def reaction_summary(roster: DataFrame, reactions: DataFrame, companies: Compani
     """
     if companies is None:
         companies = reaction_cohort(roster, reactions, min_per_status, min_quit_reactors)
-    v = voters(roster, companies)
-    # one reaction per (person, comment) first: a partial aggregation, so
-    # repeated rows and a very active reactor shrink before the join
-    kept = kept_reaction_flags(valid_rows(reactions), ["company", "employee", "comment_id"]).join(v, list(PERSON), "inner")
-    has_id = F.col("comment_id").isNotNull()
-    per_person = kept.groupBy("stayed", "company", "employee").agg(
-        F.count_if(F.col("liked") & has_id).alias("_l"), F.count_if(F.col("disliked") & has_id).alias("_d")
-    )
+    per_person = reactions_given(roster, reactions, companies)
     per_status = per_person.groupBy("stayed").agg(
-        F.sum("_l").alias("n_likes"), F.sum("_d").alias("n_dislikes"), F.count(F.lit(1)).alias("n_employees")
+        F.sum("n_likes").alias("n_likes"), F.sum("n_dislikes").alias("n_dislikes"), F.count(F.lit(1)).alias("n_employees")
     )
     total = F.col("n_likes") + F.col("n_dislikes")
     return per_status.select(

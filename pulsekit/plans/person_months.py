@@ -172,7 +172,7 @@ def turnover_drivers(features: DataFrame) -> DataFrame:
                                  "measure string, odds_ratio double, std_error double")
 
 
-def _stored_features(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+def stored_features(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write the features once, for all that reads them later."""
     t: Tables = load_tables(spark, base_dir)
     path = os.path.join(out_dir, "person_months")
@@ -181,16 +181,16 @@ def _stored_features(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
 
 
 def run_person_month_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _stored_features(spark, base_dir, scratch_folder(spark, "person-months"))
+    return stored_features(spark, base_dir, scratch_folder(spark, "person-months"))
 
 
 def run_churn_risk_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     out_dir = scratch_folder(spark, "monthly-risk")
-    return churn_risk_by_month(_stored_features(spark, base_dir, out_dir), out_dir)
+    return churn_risk_by_month(stored_features(spark, base_dir, out_dir), out_dir)
 
 
 def run_turnover_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return turnover_drivers(_stored_features(spark, base_dir, scratch_folder(spark, "turnover-drivers")))
+    return turnover_drivers(stored_features(spark, base_dir, scratch_folder(spark, "turnover-drivers")))
 
 
 # ---------------------------------------------------------------------------
