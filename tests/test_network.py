@@ -104,11 +104,11 @@ def _union_find_components(edges):
 
 
 def _links(spark, base):
-    from pulsekit.plans.network import _ties
+    from pulsekit.plans.network import reaction_ties
     from pulsekit.sources.raw import load_tables
 
     t = load_tables(spark, base)
-    return [((r[0], r[1]), (r[2], r[3])) for r in _ties(t.comments, t.reactions).collect()]
+    return [((r[0], r[1]), (r[2], r[3])) for r in reaction_ties(t.comments, t.reactions).collect()]
 
 
 def test_communities_match_union_find(spark, data_root):
