@@ -39,7 +39,9 @@ def _likelihood(rows: DataFrame, coefficients: np.ndarray) -> tuple[float, np.nd
     """
     k = len(coefficients)
     pairs = list(combinations_with_replacement(range(k), 2))
-    score = sum((F.lit(float(b)) * F.col("x")[i] for i, b in enumerate(coefficients)), F.lit(0.0))
+    # the coefficients stay one array, so that every step runs the same generated code
+    weighted = F.zip_with("x", F.array(*map(F.lit, coefficients.tolist())), lambda x, b: x * b)
+    score = F.aggregate(weighted, F.lit(0.0), lambda total, x: total + x)
     rows = rows.withColumn("score", score).withColumn("w", F.exp("score"))
     terms = {"s": F.col("w")} | {f"s{i}": F.col("w") * F.col("x")[i] for i in range(k)} | {
         f"s{i}_{j}": F.col("w") * F.col("x")[i] * F.col("x")[j] for i, j in pairs}
