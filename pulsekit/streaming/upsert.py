@@ -96,27 +96,39 @@ class KeyedTable:
         touched = [r[0] for r in updates.select(self.partition_by).distinct().collect()]
         if not touched:
             return touched
-        number, versions = self._latest()
         prev, merged = self.read(touched), updates
         if prev is not None:
             prev = prev.select(*[F.col(f.name).cast(f.dataType) for f in updates.schema.fields])
             kept = prev.join(updates.select(*self.keys), _null_safe(prev, updates, self.keys), "left_anti")
             merged = kept.unionByName(updates)
+        self._store(merged, touched)
+        return touched
+
+    def replace(self, rows: DataFrame, partitions: list) -> None:
+        """Put ``rows`` in place of everything stored in the given partitions, which may end up empty."""
+        self._store(self._with_partition(rows), partitions)
+
+    def last_partition(self) -> str | None:
+        """The largest stored partition value, for partitions named by month; None if nothing is stored."""
+        return max((f.split("=")[1] for f in self._latest()[1]), default=None)
+
+    def _store(self, rows: DataFrame, partitions: list) -> None:
+        number, versions = self._latest()
         # a run that stopped before its commit may have left a folder with the next number
         written = [int(n[8:]) for n in child_names(self.spark, f"{self.path}/data") if n.startswith("version=")]
         number = max([number, *written]) + 1
         # rebalance: few files per partition, and AQE splits a partition that is much larger than the rest
-        (merged.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        (rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
          .parquet(f"{self.path}/data/version={number}"))
-        folders = [self._folder(v) for v in touched]
-        self._publish(number, versions | dict.fromkeys(folders, number))
+        folders = {self._folder(v) for v in partitions}
+        filled = folders.intersection(child_names(self.spark, f"{self.path}/data/version={number}"))
+        self._publish(number, {f: v for f, v in versions.items() if f not in folders} | dict.fromkeys(filled, number))
         for f in folders:
             old = f"{self.path}/data/version={versions.get(f)}/{f}"
             if old in self._made:
                 delete_folder(self.spark, old)
                 self._made.remove(old)
-            self._made.add(f"{self.path}/data/version={number}/{f}")
-        return touched
+        self._made.update(f"{self.path}/data/version={number}/{f}" for f in filled)
 
     def _publish(self, number: int, versions: dict[str, int]) -> None:
         write_text(self.spark, f"{self.path}/commits/{number:09d}.json", json.dumps(versions))
