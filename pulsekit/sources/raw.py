@@ -30,7 +30,7 @@ from pulsekit.functions.columns import flag_from_text
 # File names of the four raw exports.
 RAW_TABLES = ("churn", "votes", "comments", "comment_interactions")
 
-# Declared schemas of the raw exports and of the reaction log, by raw column name.
+# Declared schemas of the raw exports, the reaction log and the comments' votes, by raw column name.
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "churn": T.StructType(
         [
@@ -77,6 +77,14 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
             T.StructField("reactedAt", T.LongType()),
         ]
     ),
+    "comment_votes": T.StructType(
+        [
+            T.StructField("companyAlias", T.StringType()),
+            T.StructField("employee", T.LongType()),
+            T.StructField("commentId", T.StringType()),
+            T.StructField("voteDate", T.TimestampType()),
+        ]
+    ),
 }
 
 
@@ -161,6 +169,12 @@ def load_reaction_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return log.toDF("company", "employee", "comment_id", "reacted_at")
 
 
+def load_comment_votes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """comment_votes -> company, employee, comment_id, vote_date (when the vote that the comment explains was cast)."""
+    links = read_raw(spark, os.path.join(base_dir, "comment_votes.parquet"), "comment_votes")
+    return links.toDF("company", "employee", "comment_id", "vote_date")
+
+
 _NORMALIZERS = {
     "churn": normalize_roster,
     "votes": normalize_votes,

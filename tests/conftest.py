@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW = ("churn", "votes", "comments", "comment_interactions", "reaction_log")
+RAW = ("churn", "votes", "comments", "comment_interactions", "reaction_log", "comment_votes")
 
 
 @pytest.fixture(scope="session")
