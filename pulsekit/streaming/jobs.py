@@ -1,10 +1,10 @@
 """Streaming jobs: daily happiness aggregates, running reaction counts, happiness alerts.
 
-Each job reads an export folder as a file stream, keeps per-key aggregates
-in Spark's checkpointed state, and upserts the changed keys into stored
-result tables (see :mod:`pulsekit.streaming.upsert`).  Late rows update the
-day they belong to; nothing is dropped, so no watermark is set.  For very
-large state, run the session with the RocksDB state store provider.
+Each job reads an export folder as a file stream, adds every micro-batch to
+stored per-key aggregates, and works out anew the result partitions that it
+touched (see :mod:`pulsekit.streaming.upsert`).  Late rows update the day they
+belong to; nothing is dropped.  No streaming state is kept, so memory doesn't
+grow with the history.
 """
 
 from __future__ import annotations
@@ -43,6 +43,30 @@ def _person_day_stream(spark: SparkSession, source: str, max_files_per_trigger:
     )
 
 
+def _vote_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Clean votes as rows that add up per person and day: company, day, employee, n, s."""
+    reader = spark.readStream.schema(RAW_SCHEMAS["votes"])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    votes = normalize_votes(reader.parquet(source)).where(clean_vote())
+    return votes.select("company", utc_day("vote_date").alias("day"), "employee",
+                        F.lit(1).cast("bigint").alias("n"), F.col("vote").cast("bigint").alias("s"))
+
+
+def _day_tables(spark: SparkSession, work_dir: str) -> tuple[KeyedTable, KeyedTable]:
+    """The stored tables of the votes per person and day, and per company and day."""
+    return (KeyedTable(spark, os.path.join(work_dir, "person_day"), PERSON_DAY, "month", month_of("day")),
+            KeyedTable(spark, os.path.join(work_dir, "daily"), COMPANY_DAY, "month", month_of("day")))
+
+
+def _add_votes(details: KeyedTable, daily: KeyedTable, batch: DataFrame, batch_id: int) -> bool:
+    """Add a micro-batch of votes to both tables; returns whether it had any."""
+    months = details.add(batch, [F.sum("n").alias("n"), F.sum("s").alias("s")], batch_id)
+    if months:
+        daily.replace(summarize_company_days(details.read(months)), months)
+    return bool(months)
+
+
 def summarize_company_days(person_days: DataFrame) -> DataFrame:
     """Per (company, day): n_votes, n_voters, sum_vote, mean_vote from per-person-day rows."""
     return person_days.groupBy(*COMPANY_DAY).agg(
@@ -60,19 +84,12 @@ def votes_daily_stream(spark: SparkSession, source: str, work_dir: str,
     distinct voter counts need), ``daily`` (the result), ``_checkpoint``.
     Returns the current result table.
     """
-    details = KeyedTable(spark, os.path.join(work_dir, "person_day"), PERSON_DAY, "month", month_of("day"))
-    daily = KeyedTable(spark, os.path.join(work_dir, "daily"), COMPANY_DAY, "month", month_of("day"))
+    details, daily = _day_tables(spark, work_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        def go(b):
-            months = details.upsert(b)
-            if not months:
-                return
-            changed = semi_by(details.read(months), touched(b, COMPANY_DAY), COMPANY_DAY)
-            daily.upsert(summarize_company_days(changed))
-        with_persisted(batch, go)
+        _add_votes(details, daily, batch, batch_id)
 
-    writer = _person_day_stream(spark, source, max_files_per_trigger).writeStream.outputMode("update").option(
+    writer = _vote_stream(spark, source, max_files_per_trigger).writeStream.option(
         "checkpointLocation", os.path.join(work_dir, "_checkpoint")
     ).foreachBatch(apply)
     run_until_caught_up(writer)

@@ -1,10 +1,10 @@
-"""Exactly-once upserts from a streaming aggregation into stored keyed tables.
+"""Exactly-once updates of stored keyed tables from micro-batches.
 
-The streaming query keeps its aggregates in Spark's checkpointed state and
-emits, per micro-batch, the keys whose aggregate changed with their *full*
-current value (output mode ``update``).  ``foreachBatch`` then replaces those
-keys in a stored table.  Replacing by key with full values is idempotent:
-when Spark re-runs a micro-batch after a failure, the table ends the same.
+The aggregates of a stream are kept in stored tables rather than in Spark's
+streaming state, which holds every key in memory.  ``foreachBatch`` combines
+each micro-batch with the stored rows, and the commit names the micro-batch:
+when Spark re-runs it after a failure, it isn't added a second time.  Tables
+derived from those are replaced by key or by partition, with full values.
 Restarting from the checkpoint therefore neither loses nor double counts rows.
 
 Stored tables are partitioned (by month, or by a hash bucket of the key), and a
@@ -65,19 +65,21 @@ class KeyedTable:
             return df
         return df.withColumn(self.partition_by, self.partition_value)
 
-    def _latest(self) -> tuple[int, dict[str, int]]:
-        """The last commit: its number, and the version that holds each partition folder."""
+    def _latest(self) -> tuple[int, dict[str, int], int | None]:
+        """The last commit: its number, the version that holds each partition folder, and the micro-batch added last."""
         done = [int(n[:-5]) for n in child_names(self.spark, f"{self.path}/commits") if n.endswith(".json")]
         if not done:
-            return 0, {}
-        return max(done), json.loads(read_text(self.spark, f"{self.path}/commits/{max(done):09d}.json"))
+            return 0, {}, None
+        versions = json.loads(read_text(self.spark, f"{self.path}/commits/{max(done):09d}.json"))
+        batch = versions.pop("batch", None)
+        return max(done), versions, batch
 
     def _folder(self, value) -> str:
         return f"{self.partition_by}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
 
     def read(self, partitions: list | None = None) -> DataFrame | None:
         """The stored rows, optionally only those of the given partition values; None if there are none."""
-        _, versions = self._latest()
+        _, versions, _ = self._latest()
         wanted = versions if partitions is None else [f for f in map(self._folder, partitions) if f in versions]
         paths = [f"{self.path}/data/version={versions[f]}/{f}" for f in wanted]
         if not paths:
@@ -104,6 +106,23 @@ class KeyedTable:
         self._store(merged, touched)
         return touched
 
+    def add(self, rows: DataFrame, combined: Sequence[Column], batch_id: int) -> list:
+        """Combine the rows of a micro-batch with the stored rows of their keys; return the touched partition values.
+
+        ``combined`` has one aggregate per value column, under that column's
+        name, that may be applied to its own results, such as a sum.  A
+        micro-batch that was already added stays as it is.  Micro-batch 0
+        starts a stream and so the table.
+        """
+        touched = [r[0] for r in self._with_partition(rows).select(self.partition_by).distinct().collect()]
+        if not touched or (batch_id and self._latest()[2] == batch_id):
+            return touched
+        prev = self.read(touched) if batch_id else None
+        if prev is not None:
+            rows = prev.select(*rows.columns).unionByName(rows)
+        self._store(self._with_partition(rows.groupBy(*self.keys).agg(*combined)), touched, batch_id)
+        return touched
+
     def replace(self, rows: DataFrame, partitions: list) -> None:
         """Put ``rows`` in place of everything stored in the given partitions, which may end up empty."""
         self._store(self._with_partition(rows), partitions)
@@ -112,8 +131,10 @@ class KeyedTable:
         """The largest stored partition value, for partitions named by month; None if nothing is stored."""
         return max((f.split("=")[1] for f in self._latest()[1]), default=None)
 
-    def _store(self, rows: DataFrame, partitions: list) -> None:
-        number, versions = self._latest()
+    def _store(self, rows: DataFrame, partitions: list, batch_id: int | None = None) -> None:
+        number, versions, _ = self._latest()
+        if batch_id == 0:
+            versions = {}
         # a run that stopped before its commit may have left a folder with the next number
         written = [int(n[8:]) for n in child_names(self.spark, f"{self.path}/data") if n.startswith("version=")]
         number = max([number, *written]) + 1
@@ -122,7 +143,8 @@ class KeyedTable:
          .parquet(f"{self.path}/data/version={number}"))
         folders = {self._folder(v) for v in partitions}
         filled = folders.intersection(child_names(self.spark, f"{self.path}/data/version={number}"))
-        self._publish(number, {f: v for f, v in versions.items() if f not in folders} | dict.fromkeys(filled, number))
+        self._publish(number, {f: v for f, v in versions.items() if f not in folders} | dict.fromkeys(filled, number)
+                      | ({} if batch_id is None else {"batch": batch_id}))
         for f in folders:
             old = f"{self.path}/data/version={versions.get(f)}/{f}"
             if old in self._made:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from datetime import datetime
 
 import pytest
 
@@ -66,6 +67,39 @@ def test_reaction_counts_restart(spark, data_root, scratch_dir):
     assert_same_rows(rows_of(out.select(*COLS["reactions"])), duck_rows(base, S.REACTION_COUNTS_SQL))
 
 
+def _votes(spark, folder, rows):
+    spark.createDataFrame(rows, "companyAlias string, employee long, vote int, voteDate timestamp").coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_stop_between_tables_counts_each_vote_once(spark, scratch_dir, monkeypatch):
+    src, work = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "work")
+    day = datetime(2020, 1, 1, 12)
+    _votes(spark, src, [("x", 1, 4, day), ("x", 1, 4, day), ("x", 2, 1, day)])
+    S.votes_daily_stream(spark, src, work)
+    _votes(spark, src, [("x", 1, 3, day), ("x", 3, 2, day)])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m, pytest.raises(Exception, match="stopped"):
+        m.setattr(S.KeyedTable, "replace", stop)
+        S.votes_daily_stream(spark, src, work)
+    out = S.votes_daily_stream(spark, src, work)
+    assert [tuple(r)[2:] for r in out.collect()] == [(5, 3, 14, 2.8)]
+
+
+def test_no_streaming_state(spark, scratch_dir):
+    """Streaming state would hold each person's every day, and each reaction, in memory."""
+    votes, reactions = os.path.join(scratch_dir, "votes"), os.path.join(scratch_dir, "reactions")
+    _votes(spark, votes, [("x", 1, 4, datetime(2020, 1, 1, 12))])
+    spark.createDataFrame([("x", 1, "c", "true", None)], RAW_SCHEMAS["comment_interactions"]).write.parquet(reactions)
+    for job, src in ((S.votes_daily_stream, votes),):
+        work = os.path.join(scratch_dir, job.__name__)
+        job(spark, src, work)
+        assert os.path.exists(os.path.join(work, "_checkpoint", "offsets"))
+        assert not os.path.exists(os.path.join(work, "_checkpoint", "state"))
+
+
 def test_replayed_batch_is_idempotent(spark, scratch_dir):
     table = S.KeyedTable(spark, os.path.join(scratch_dir, "t"), ["k"], "bucket", S.key_bucket("k", n=2))
     a = spark.createDataFrame([(1, 10), (2, 20), (4, 40)], "k int, v int")
