@@ -33,16 +33,6 @@ PERSON_DAY = ["company", "day", "employee"]
 COMPANY_DAY = ["company", "day"]
 
 
-def _person_day_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(RAW_SCHEMAS["votes"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    votes = normalize_votes(reader.parquet(source)).where(clean_vote())
-    return votes.groupBy("company", utc_day("vote_date").alias("day"), "employee").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("vote").alias("s")
-    )
-
-
 def _vote_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
     """Clean votes as rows that add up per person and day: company, day, employee, n, s."""
     reader = spark.readStream.schema(RAW_SCHEMAS["votes"])
@@ -168,27 +158,21 @@ def happiness_alerts(company_days: DataFrame, min_votes: int = 5, baseline_days:
 def daily_happiness_alerts_stream(spark: SparkSession, source: str, work_dir: str,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream votes, keep daily aggregates, and keep the alert table of every touched company current."""
-    details = KeyedTable(spark, os.path.join(work_dir, "person_day"), PERSON_DAY, "month", month_of("day"))
-    daily = KeyedTable(spark, os.path.join(work_dir, "daily"), COMPANY_DAY, "month", month_of("day"))
+    details, daily = _day_tables(spark, work_dir)
     # alerts are few, so their table is rewritten whole, as numbered committed versions
     alerts = VersionedTable(spark, os.path.join(work_dir, "alerts"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        def go(b):
-            months = details.upsert(b)
-            if not months:
-                return
-            changed = semi_by(details.read(months), touched(b, COMPANY_DAY), COMPANY_DAY)
-            daily.upsert(summarize_company_days(changed))
-            companies = touched(b, ["company"])
-            fresh = happiness_alerts(semi_by(daily.read(), companies, ["company"]))
-            prev = alerts.read(before=batch_id)
-            kept = None if prev is None else prev.join(companies, "company", "left_anti")
-            merged = fresh if kept is None else kept.unionByName(fresh)
-            alerts.commit(merged, version=batch_id)
-        with_persisted(batch, go)
+        if not _add_votes(details, daily, batch, batch_id):
+            return
+        companies = batch.select("company").distinct()
+        fresh = happiness_alerts(daily.read().join(companies, "company", "left_semi"))
+        prev = alerts.read(before=batch_id)
+        kept = None if prev is None else prev.join(companies, "company", "left_anti")
+        merged = fresh if kept is None else kept.unionByName(fresh)
+        alerts.commit(merged, version=batch_id)
 
-    writer = _person_day_stream(spark, source, max_files_per_trigger).writeStream.outputMode("update").option(
+    writer = _vote_stream(spark, source, max_files_per_trigger).writeStream.option(
         "checkpointLocation", os.path.join(work_dir, "_checkpoint")
     ).foreachBatch(apply)
     run_until_caught_up(writer)
