@@ -23,10 +23,7 @@ from pulsekit.streaming.upsert import (
     key_bucket,
     month_of,
     run_until_caught_up,
-    semi_by,
     stream_source,
-    touched,
-    with_persisted,
 )
 
 PERSON_DAY = ["company", "day", "employee"]
@@ -92,7 +89,7 @@ def reaction_counts_stream(spark: SparkSession, source: str, work_dir: str,
 
     Repeated rows of one (company, employee, comment) count once: the kept
     reaction is liked true before false before NULL, then disliked likewise,
-    carried in the streaming state as one packed rank per key.
+    stored as one packed rank per key.
     """
     reader = spark.readStream.schema(RAW_SCHEMAS["comment_interactions"])
     if max_files_per_trigger:
@@ -103,26 +100,21 @@ def reaction_counts_stream(spark: SparkSession, source: str, work_dir: str,
         return F.when(F.col(c), F.lit(2)).when(~F.col(c), F.lit(1)).otherwise(F.lit(0))
 
     keys = ["comment_id", "company", "employee"]
-    best = r.groupBy(*keys).agg(F.max(rank("liked") * 3 + rank("disliked")).alias("best"))
+    ranks = r.select(*keys, (rank("liked") * 3 + rank("disliked")).alias("best"))
     details = KeyedTable(spark, os.path.join(work_dir, "reaction"), keys, "bucket", key_bucket("comment_id"))
     counts = KeyedTable(spark, os.path.join(work_dir, "per_comment"), ["comment_id"], "bucket",
                         key_bucket("comment_id"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        def go(b):
-            buckets = details.upsert(b)
-            if not buckets:
-                return
-            changed = semi_by(details.read(buckets), touched(b, ["comment_id"]), ["comment_id"])
-            per_comment = changed.groupBy("comment_id").agg(
+        buckets = details.add(batch, [F.max("best").alias("best")], batch_id)
+        if buckets:
+            counts.replace(details.read(buckets).groupBy("comment_id").agg(
                 F.count(F.lit(1)).alias("n_reactors"),
                 F.count_if(F.floor(F.col("best") / 3) == 2).alias("n_likes"),
                 F.count_if(F.col("best") % 3 == 2).alias("n_dislikes"),
-            )
-            counts.upsert(per_comment)
-        with_persisted(batch, go)
+            ), buckets)
 
-    writer = best.writeStream.outputMode("update").option(
+    writer = ranks.writeStream.option(
         "checkpointLocation", os.path.join(work_dir, "_checkpoint")
     ).foreachBatch(apply)
     run_until_caught_up(writer)

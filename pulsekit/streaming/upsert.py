@@ -156,14 +156,6 @@ class KeyedTable:
         write_text(self.spark, f"{self.path}/commits/{number:09d}.json", json.dumps(versions))
 
 
-def touched(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return batch.select(*keys).distinct()
-
-
-def semi_by(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.join(keys_df, _null_safe(df, keys_df, keys), "left_semi")
-
-
 def run_until_caught_up(stream_writer, timeout_s: float | None = None):
     """Start a ``trigger(availableNow=True)`` query and wait until it has processed everything available."""
     q = stream_writer.trigger(availableNow=True).start()

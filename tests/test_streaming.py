@@ -93,7 +93,7 @@ def test_no_streaming_state(spark, scratch_dir):
     votes, reactions = os.path.join(scratch_dir, "votes"), os.path.join(scratch_dir, "reactions")
     _votes(spark, votes, [("x", 1, 4, datetime(2020, 1, 1, 12))])
     spark.createDataFrame([("x", 1, "c", "true", None)], RAW_SCHEMAS["comment_interactions"]).write.parquet(reactions)
-    for job, src in ((S.votes_daily_stream, votes), (S.daily_happiness_alerts_stream, votes)):
+    for job, src in ((S.votes_daily_stream, votes), (S.daily_happiness_alerts_stream, votes), (S.reaction_counts_stream, reactions)):
         work = os.path.join(scratch_dir, job.__name__)
         job(spark, src, work)
         assert os.path.exists(os.path.join(work, "_checkpoint", "offsets"))
