@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from pulsekit.plans import engagement
+from pulsekit.plans import engagement, network
 
 ROSTER = [("a", 1, 3, True, None), ("a", 2, 3, False, None)]
 VOTES = [("a", 1, 4, None), ("a", 2, 1, None)]
@@ -45,3 +45,9 @@ def _grouped_while_read(df, column: str) -> bool:
 
 def test_multiplicity(tables):
     assert not _grouped_while_read(engagement.reaction_multiplicity(tables[3]), "liked")
+
+
+def test_reciprocity_reads_reactions_once(tables):
+    shares = network.reciprocity_by_status(tables[0], tables[2], tables[3])
+    assert len(_readers(shares, "liked")) == 1
+    assert sorted(map(tuple, shares.collect())) == [(False, 1, 1, 100.0), (True, 1, 1, 100.0)]
