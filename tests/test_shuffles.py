@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pytest
 
+from pulsekit.operators.graph import unique_numbers
 from pulsekit.plans import engagement, network
 
 ROSTER = [("a", 1, 3, True, None), ("a", 2, 3, False, None)]
@@ -51,3 +52,9 @@ def test_reciprocity_reads_reactions_once(tables):
     shares = network.reciprocity_by_status(tables[0], tables[2], tables[3])
     assert len(_readers(shares, "liked")) == 1
     assert sorted(map(tuple, shares.collect())) == [(False, 1, 1, 100.0), (True, 1, 1, 100.0)]
+
+
+def test_numbers_are_unique(spark):
+    people = spark.createDataFrame([(c, e) for c in ("a", "b", None) for e in range(500)], "company string, employee long")
+    number = unique_numbers(people, ["company", "employee"])
+    assert people.select(number("company", "employee")).distinct().count() == 1500
