@@ -1,13 +1,14 @@
 """Successions of votes that are typical of people's last weeks before leaving.
 
-Patterns grow by one vote at a time.  Each sequence of votes remembers where
-the earliest occurrence of a pattern ends, so a longer pattern only needs the
-next such vote after it.  Patterns that too few leavers share are not grown
-further, because no longer one can be more frequent.
+Patterns grow by one vote at a time.  Each sequence of votes keeps what follows
+the earliest occurrence of a pattern, so a longer pattern only needs the next
+such vote in it.  Patterns that too few leavers share are not grown further,
+because no longer one can be more frequent.
 """
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from pulsekit.functions.columns import clean_vote, pct
 from pulsekit.operators.cohorts import PERSON, resolve_status, valid_rows
+from pulsekit.operators.storage import delete_folder, write_table
 from pulsekit.operators.timeline import MICROS_PER_DAY
-from pulsekit.session import checkpoint_root, forget_checkpoint
+from pulsekit.session import scratch_folder
 from pulsekit.sources.raw import load_tables
 
 #: How many days before someone's last participation count.
@@ -49,8 +51,14 @@ def pre_exit_vote_patterns(sequences: DataFrame, least_share: float = 0.1) -> Da
     lift, their ratio; null where a divisor is 0.
     """
     spark = sequences.sparkSession
-    checkpoint_root(spark)
-    at_end = sequences.withColumns({"pattern": F.lit(""), "end": F.lit(0)}).checkpoint()
+    folder = scratch_folder(spark, "vote-patterns")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        write_table(rows, os.path.join(folder, name))
+        return spark.read.parquet(os.path.join(folder, name))
+
+    # ``rest`` is the part of a sequence after the pattern
+    at_end = stored(sequences.select("stayed", "n", F.lit("").alias("pattern"), F.col("sequence").alias("rest")), "rests-0")
 
     def people(stayed: bool):
         return F.coalesce(F.sum(F.when(F.col("stayed") == stayed, F.col("n"))), F.lit(0))
@@ -59,17 +67,17 @@ def pre_exit_vote_patterns(sequences: DataFrame, least_share: float = 0.1) -> Da
     found = []
     while all_quit:
         votes = F.explode(F.array(*map(F.lit, "1234")))
-        longer = at_end.withColumn("next", votes).withColumn("end", F.expr("locate(next, sequence, end + 1)")).where("end > 0")
-        longer = longer.withColumn("pattern", F.concat("pattern", "next")).drop("next").checkpoint()
-        forget_checkpoint(at_end)
-        frequent = longer.groupBy("pattern").agg(people(False).alias("n_quit"), people(True).alias("n_stay")).where(
-            F.col("n_quit") >= least_share * all_quit).checkpoint()
+        longer = at_end.withColumn("next", votes).withColumn("at", F.expr("locate(next, rest)")).where("at > 0").select(
+            "stayed", "n", F.concat("pattern", "next").alias("pattern"), F.expr("substring(rest, at + 1)").alias("rest"))
+        frequent = stored(longer.groupBy("pattern").agg(people(False).alias("n_quit"), people(True).alias("n_stay")).where(
+            F.col("n_quit") >= least_share * all_quit), f"frequent-{len(found)}")
         if frequent.isEmpty():
-            forget_checkpoint(longer)
             break
+        # looking for the next votes twice is cheaper than storing those of rare patterns too
+        at_end = stored(longer.where("rest != ''").join(frequent.select("pattern"), "pattern", "left_semi"),
+                        f"rests-{len(found) + 1}")
+        delete_folder(spark, os.path.join(folder, f"rests-{len(found)}"))
         found.append(frequent)
-        at_end = longer.join(frequent.select("pattern"), "pattern", "left_semi").checkpoint()
-        forget_checkpoint(longer)
     if not found:
         return spark.createDataFrame([], PATTERNS)
     shares = reduce(DataFrame.unionByName, found).select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 from collections import Counter
@@ -10,6 +11,7 @@ from itertools import combinations
 import pytest
 
 from pulsekit.plans import vote_patterns as V
+from pulsekit.session import checkpoint_root
 from tests.conftest import assert_same_rows, duck_rows, rows_of
 
 SEQUENCES = "stayed boolean, sequence string, n long"
@@ -31,6 +33,14 @@ def test_patterns_equal_all_subsequences(spark):
     assert_same_rows(got, [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in want])
 
 
+def test_only_the_last_rests_stay(spark):
+    folders = checkpoint_root(spark).removeprefix("file:") + "/pulsekit/vote-patterns-*/rests-*"
+    before = set(glob.glob(folders))
+    V.pre_exit_vote_patterns(spark.createDataFrame([(False, "213", 4), (True, "13", 2)], SEQUENCES)).collect()
+    left = set(glob.glob(folders)) - before
+    assert [os.path.basename(p) for p in left] == ["rests-3"]
+
+
 @pytest.mark.parametrize("rows", [[], [(True, "123", 4)]])
 def test_nobody_left(spark, rows):
     assert V.pre_exit_vote_patterns(spark.createDataFrame(rows, SEQUENCES)).collect() == []
