@@ -120,9 +120,14 @@ def duplicate_profile(roster: DataFrame, comments: DataFrame, reactions: DataFra
     For each table and multiplicity m: the number of keys seen exactly m times
     and the surplus rows they cause.  Only valid rows; NULLs are key values.
     """
+    keys = ["company", "employee", "comment_id"]
+    return profile_of_counts(roster, key_multiplicity(valid_rows(comments), keys), key_multiplicity(valid_rows(reactions), keys))
 
-    def profile(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
-        counts = key_multiplicity(valid_rows(df), keys)
+
+def profile_of_counts(roster: DataFrame, comment_counts: DataFrame, reaction_counts: DataFrame) -> DataFrame:
+    """``duplicate_profile`` from the n_rows of each comment and reaction key, for callers that have counted them."""
+
+    def profile(name: str, counts: DataFrame) -> DataFrame:
         return counts.groupBy("n_rows").agg(F.count(F.lit(1)).alias("n_keys")).select(
             F.lit(name).alias("table_name"),
             "n_rows",
@@ -131,9 +136,9 @@ def duplicate_profile(roster: DataFrame, comments: DataFrame, reactions: DataFra
         )
 
     return (
-        profile("churn", roster, ["company", "employee"])
-        .unionByName(profile("comments", comments, ["company", "employee", "comment_id"]))
-        .unionByName(profile("comment_interactions", reactions, ["company", "employee", "comment_id"]))
+        profile("churn", key_multiplicity(valid_rows(roster), ["company", "employee"]))
+        .unionByName(profile("comments", comment_counts))
+        .unionByName(profile("comment_interactions", reaction_counts))
     )
 
 

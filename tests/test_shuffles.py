@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from pulsekit.operators.graph import unique_numbers
-from pulsekit.plans import engagement, network
+from pulsekit.plans import engagement, network, roster
 
 ROSTER = [("a", 1, 3, True, None), ("a", 2, 3, False, None)]
 VOTES = [("a", 1, 4, None), ("a", 2, 1, None)]
@@ -48,6 +48,13 @@ def test_multiplicity(tables):
     assert not _grouped_while_read(engagement.reaction_multiplicity(tables[3]), "liked")
 
 
+def test_duplicate_profile(tables):
+    profile = roster.duplicate_profile(tables[0], tables[2], tables[3])
+    assert not _grouped_while_read(profile, "liked") and not _grouped_while_read(profile, "likes")
+    assert sorted(map(tuple, profile.collect())) == [
+        ("churn", 1, 2, 0), ("comment_interactions", 1, 1, 0), ("comment_interactions", 2, 1, 1), ("comments", 1, 2, 0)]
+
+
 def test_reciprocity_reads_reactions_once(tables):
     shares = network.reciprocity_by_status(tables[0], tables[2], tables[3])
     assert len(_readers(shares, "liked")) == 1
