@@ -53,10 +53,12 @@ def approx_votes_per_person_quantiles(roster: DataFrame, votes: DataFrame,
 def approx_top_reacted_comments(reactions: DataFrame, top: int = 100, tracked: int = TRACKED) -> DataFrame:
     """The ``top`` comments with the most distinct reactors, estimated with a frequency sketch.
 
-    Repeated reactions of one person to one comment are removed first.  The
-    sketch holds ``tracked`` comments whatever their total number.
+    Repeated reactions of one person to one comment are removed first, after
+    they are dealt out evenly, so that no task holds all reactions of a large
+    file.  The sketch holds ``tracked`` comments whatever their total number.
     """
-    once = reactions.where(F.col("comment_id").isNotNull()).select("comment_id", *PERSON).distinct()
+    keys = ["comment_id", *PERSON]
+    once = reactions.where(F.col("comment_id").isNotNull()).select(*keys).repartition(*keys).distinct()
     best = once.agg(F.expr(f"approx_top_k(comment_id, {top}, {tracked})").alias("best")).select(F.inline("best"))
     return best.select(F.col("item").alias("comment_id"), F.col("count").cast("double").alias("est_reactors")).orderBy(
         F.col("est_reactors").desc(), F.col("comment_id").asc())
