@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from pulsekit.operators.graph import unique_numbers
-from pulsekit.plans import approx, engagement, network, roster
+from pulsekit.plans import approx, engagement, features, network, roster
 
 ROSTER = [("a", 1, 3, True, None), ("a", 2, 3, False, None)]
 VOTES = [("a", 1, 4, None), ("a", 2, 1, None)]
@@ -59,6 +59,11 @@ def test_top_reacted_comments(tables):
     assert not _grouped_while_read(approx.approx_top_reacted_comments(tables[3]), "liked")
 
 
+def test_employee_features(tables):
+    rows = features.employee_features(*tables)
+    assert not _grouped_while_read(rows, "vote_date") and not _grouped_while_read(rows, "liked")
+
+
 def test_reciprocity_reads_reactions_once(tables):
     shares = network.reciprocity_by_status(tables[0], tables[2], tables[3])
     assert len(_readers(shares, "liked")) == 1
