@@ -28,3 +28,11 @@ def test_report_writes_all_results(spark, data_root, scratch_dir):
     assert report_folder(spark, scratch_dir) == first
     again = {r.result_name: r.n_rows for r in turnover_report(spark, base, scratch_dir).collect()}
     assert again == manifest and report_folder(spark, scratch_dir).endswith("run-000003")
+
+
+def test_repeated_keys_are_counted_once(spark, data_root, scratch_dir, monkeypatch):
+    counted = []
+    count = R.key_multiplicity
+    monkeypatch.setattr(R, "key_multiplicity", lambda rows, keys: counted.append(tuple(keys)) or count(rows, keys))
+    turnover_report(spark, os.path.join(data_root, "sf0.001"), scratch_dir)
+    assert ("company", "employee", "comment_id") not in counted
