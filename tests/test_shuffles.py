@@ -6,9 +6,12 @@ memory would grow with the size of the files.
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from pulsekit.operators.graph import unique_numbers
+from pulsekit.operators.storage import bucketed
 from pulsekit.plans import approx, engagement, features, network, roster
 
 ROSTER = [("a", 1, 3, True, None), ("a", 2, 3, False, None)]
@@ -64,6 +67,17 @@ def test_employee_features(tables):
     assert not _grouped_while_read(rows, "vote_date") and not _grouped_while_read(rows, "liked")
 
 
+def test_stored_buckets_stay_where_they_are(spark):
+    edges = spark.range(1000).selectExpr("id % 7 AS near", "id AS u", "id + 1 AS v")
+    ranks = spark.range(1000).selectExpr("id % 7 AS near", "id AS u", "0.5D AS rank")
+    with bucketed(edges, 4, "near") as stored:
+        joined = stored.join(ranks.repartition(4, "near").hint("shuffle_hash"), ["near", "u"])
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        assert joined.count() == 1000
+        name = stored.inputFiles()[0]
+    assert not os.path.exists(name.removeprefix("file://"))
+
+
 def test_reciprocity_reads_reactions_once(tables):
     shares = network.reciprocity_by_status(tables[0], tables[2], tables[3])
     assert len(_readers(shares, "liked")) == 1
