@@ -32,7 +32,7 @@ def load_text_exports(spark: SparkSession, text_dir: str, out_dir: str) -> DataF
     found = []
     for table in RAW_TABLES:
         path = os.path.join(out_dir, table)
-        write_table(read_raw(spark, os.path.join(text_dir, f"{table}.csv"), table, "csv"), path)
+        write_table(read_raw(spark, os.path.join(text_dir, f"{table}.csv"), table, "csv"), path, "zstd")
         stored = spark.read.parquet(path)
         text = [F.count_if(F.col("txt").isNull()), F.sum(F.length("txt"))] if "txt" in stored.columns else [F.lit(0)] * 2
         per_person = stored.groupBy("companyAlias", "employee").agg(
