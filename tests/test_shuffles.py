@@ -67,6 +67,12 @@ def test_employee_features(tables):
     assert not _grouped_while_read(rows, "vote_date") and not _grouped_while_read(rows, "liked")
 
 
+def test_employee_features_deal_activity_out_once(tables):
+    plan = features.employee_features(*tables)._jdf.queryExecution().executedPlan().toString()
+    # the roster, votes, comments written and reactions once; likes received by comment, then by author
+    assert plan.count("Exchange hashpartitioning") == 6
+
+
 def test_stored_buckets_stay_where_they_are(spark):
     edges = spark.range(1000).selectExpr("id % 7 AS near", "id AS u", "id + 1 AS v")
     ranks = spark.range(1000).selectExpr("id % 7 AS near", "id AS u", "0.5D AS rank")
