@@ -1,8 +1,8 @@
 """What was known about each person at the start of each month, and models of who leaves in it.
 
 Every vote, comment and reaction is assigned to the month starts that see it
-and counted per person and month before anything is joined.  So activity
-tables are shuffled once, already reduced, and never joined with a calendar.
+and counted per person and month.  The counts and the calendar are then put
+below each other and grouped, all dealt out by person at once, not joined.
 """
 
 from __future__ import annotations
@@ -46,10 +46,12 @@ def _is_recent(day: Column, month: Column) -> Column:
 
 def _recent_comment_ids(rows: DataFrame, day: Column) -> DataFrame:
     """Per person and month start, the distinct comment ids of the rows dated in the 30 days before it."""
+    ids = valid_rows(rows).where("comment_id IS NOT NULL").select(*PERSON, "comment_id", day.alias("day")).repartition(*PERSON)
     # the last days of January are recent on 1 February and on 1 March
+    day = F.col("day")
     seen = F.filter(F.array(_next_month(day), _next_month(day, 2)), lambda m: _is_recent(day, m))
-    ids = valid_rows(rows).where("comment_id IS NOT NULL").select(*PERSON, "comment_id", F.explode(seen).alias("month"))
-    return ids.distinct().groupBy(*PERSON_MONTH).agg(F.count(F.lit(1)).alias("n"))
+    return ids.select(*PERSON, "comment_id", F.explode(seen).alias("month")).distinct().groupBy(*PERSON_MONTH).agg(
+        F.count(F.lit(1)).alias("n"))
 
 
 def person_month_features(roster: DataFrame, votes: DataFrame, comments: DataFrame, reaction_log: DataFrame) -> DataFrame:
@@ -90,15 +92,21 @@ def person_month_features(roster: DataFrame, votes: DataFrame, comments: DataFra
     def recent(name: str) -> Column:
         return F.coalesce(f"soon_{name}", F.lit(0)) + F.coalesce(F.lag(f"later_{name}").over(in_order), F.lit(0))
 
-    voted = months.join(counted, list(PERSON_MONTH), "left").select(
-        *PERSON_MONTH, "left_in_month",
+    written = _recent_comment_ids(comments, utc_day("comment_date")).withColumnRenamed("n", "written")
+    reacted = _recent_comment_ids(reaction_log, utc_day(F.timestamp_seconds("reacted_at"))).withColumnRenamed("n", "reacted")
+    known = months
+    for counts in (counted, written, reacted):
+        known = known.unionByName(counts, allowMissingColumns=True)
+    # one row of each table at most, so the largest value is the only one
+    known = known.repartition(*PERSON).groupBy(*PERSON_MONTH).agg(
+        *(F.max(c).alias(c) for c in known.columns if c not in PERSON_MONTH))
+    # counts of other people and of later months have no row of the calendar
+    return known.select(
+        *PERSON_MONTH, "left_in_month", "written", "reacted",
         days_since(F.min("first").over(so_far)).alias("tenure_days"),
         days_since(F.max("last").over(so_far)).alias("days_since_vote"),
         ratio(F.sum("s").over(so_far), F.sum("n").over(so_far)).alias("mean_vote"),
-        recent("n").alias("recent_votes"), recent("s").alias("recent_sum"))
-    written = _recent_comment_ids(comments, utc_day("comment_date")).withColumnRenamed("n", "written")
-    reacted = _recent_comment_ids(reaction_log, utc_day(F.timestamp_seconds("reacted_at"))).withColumnRenamed("n", "reacted")
-    return voted.join(written, list(PERSON_MONTH), "left").join(reacted, list(PERSON_MONTH), "left").select(
+        recent("n").alias("recent_votes"), recent("s").alias("recent_sum")).where("left_in_month IS NOT NULL").select(
         *PERSON_MONTH, "left_in_month", "tenure_days", "days_since_vote", "mean_vote", "recent_votes",
         ratio("recent_sum", "recent_votes").alias("recent_mean_vote"),
         F.coalesce("written", F.lit(0)).cast("bigint").alias("recent_comments"),
