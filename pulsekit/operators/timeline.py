vote_reaction_latency: sort votes and reactions once per person

Symptom: The query shuffled over five times its input and sorted every person's votes and reactions three times.
Evidence: On 0.12 GB: 664 MB shuffle written, 1406 MB read, 1207 CPU seconds a GB, 387 MB at most in a task. Repeated rows were removed in a shuffle of their own, and the counts and the median each built the timeline again.
Fix: Rows go to their person once; repeated ones stand next to each other there and are skipped. The counts and the median share one count of events by seconds since the vote.
Effect: at 1 GB of input CPU 2075 -> 679 s, shuffle 8.61 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 738 -> 372 MB; at 6 GB of input CPU 11194 -> 3211 s, shuffle 54.93 -> 22.62 GB, spill 2.33 -> 0.00 GB, read 7.44 -> 7.44 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 1413 -> 609 MB; with hot keys, at 1 GB of input CPU 1930 -> 734 s, shuffle 8.26 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 738 -> 479 MB.

@@ -94,14 +94,20 @@ def kaplan_meier(subjects: DataFrame, time: str, event: str) -> DataFrame:
     )
 
 
-def exact_median(values: DataFrame, group: str, value: str, width: float) -> DataFrame:
+def exact_median(values: DataFrame, group: str, value: str, width: float, copies: str | None = None) -> DataFrame:
     """group, n (values) and median (exact; the mean of the middle two if n is even) of a numeric column.
 
-    Values are counted in ranges of ``width`` first.  Only the ranges that hold
-    the middle are looked at value by value, so no task sees a group's values whole.
+    ``copies`` names a column with the number of times that a row's value
+    counts, if that isn't once.  NULLs don't count: a group of NULLs has n = 0
+    and no median.  Values are counted in ranges of ``width`` first.  Only the
+    ranges that hold the middle are looked at value by value, so no task sees a
+    group's values whole.
     """
-    counts = values.groupBy(group, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.withColumn("range", F.floor(F.col("v") / width))
+    times = F.lit(1) if copies is None else F.col(copies)
+    counts = values.groupBy(group, F.col(value).alias("v")).agg(
+        F.sum(F.when(F.col(value).isNotNull(), times).otherwise(0)).alias("n"))
+    # every row has a range, so that the join below needs no filter and both of its sides share one count of the values
+    counts = counts.withColumn("range", F.coalesce(F.floor(F.col("v") / width), F.lit(0)))
     run = Window.partitionBy(group).orderBy("range")
     ranges = counts.groupBy(group, "range").agg(F.sum("n").alias("in_range")).select(
         group, "range", (F.sum("in_range").over(run) - F.col("in_range")).alias("before"), "in_range",

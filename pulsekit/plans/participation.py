@@ -9,7 +9,7 @@ comment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsekit.functions.columns import clean_vote, month_start, pct, ratio, utc_day
@@ -169,27 +169,37 @@ def vote_reaction_latency(roster: DataFrame, votes: DataFrame, reaction_log: Dat
     """By status: how many votes are followed by reactions to comments, and after how long.
 
     A reaction belongs to its person's latest vote at or before it.  Votes and
-    reactions are put in one timeline per person, so they are sorted once and
-    never multiplied.  Repeated rows count once.
+    reactions are put in one timeline per person, so they are dealt out and
+    sorted once and never multiplied.  Repeated rows count once: they stand
+    next to each other there.  All results come from one count of the
+    timeline's events by seconds since the vote.
     Output: stayed, n_votes, n_followed, pct_followed, n_reactions, median_seconds.
     """
     voted = votes.where(clean_vote()).select(
-        *PERSON, F.unix_micros("vote_date").alias("t"), F.lit(None).cast("string").alias("comment_id")).where(
-            "t IS NOT NULL").distinct()
+        *PERSON, F.unix_micros("vote_date").alias("t"), F.lit(None).cast("string").alias("comment_id")).where("t IS NOT NULL")
     reacted = valid_rows(reaction_log).where("comment_id IS NOT NULL AND reacted_at IS NOT NULL").select(
-        *PERSON, (F.col("reacted_at") * 1_000_000).alias("t"), "comment_id").distinct()
+        *PERSON, (F.col("reacted_at") * 1_000_000).alias("t"), "comment_id")
     is_vote = F.col("comment_id").isNull()
-    so_far = Window.partitionBy(*PERSON).orderBy("t", F.when(is_vote, 0).otherwise(1)).rowsBetween(
-        Window.unboundedPreceding, 0)
-    timeline = voted.unionByName(reacted).withColumn("voted_at", F.max(F.when(is_vote, F.col("t"))).over(so_far))
-    # one row per vote and seconds from it to a reaction; the vote itself has none
-    spans = timeline.where("voted_at IS NOT NULL").withColumn(
-        "seconds", F.when(~is_vote, (F.col("t") - F.col("voted_at")) / 1e6))
-    spans = spans.join(persons(roster).where("stayed IS NOT NULL"), list(PERSON))
-    per_vote = spans.groupBy(*PERSON, "stayed", "voted_at").agg(F.count("seconds").alias("n"))
-    totals = per_vote.groupBy("stayed").agg(
-        F.count(F.lit(1)).alias("n_votes"), F.count_if(F.col("n") > 0).alias("n_followed"), F.sum("n").alias("n_reactions"))
-    medians = exact_median(spans.where("seconds IS NOT NULL"), "stayed", "seconds", 60.0).drop("n")
+    in_order = Window.partitionBy(*PERSON).orderBy("t", "comment_id")  # a vote has no comment_id and so comes first
+    timeline = voted.unionByName(reacted).select(
+        *PERSON, "t", "comment_id",
+        F.max(F.when(is_vote, F.col("t"))).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("voted_at"),
+        F.lag("t").over(in_order).alias("t_before"), F.lag("comment_id").over(in_order).alias("comment_before"))
+    repeated = F.col("t").eqNullSafe(F.col("t_before")) & F.col("comment_id").eqNullSafe(F.col("comment_before"))
+    # seconds from a vote to a reaction, and whether it is the vote's first; the vote itself has neither
+    events = timeline.where(F.col("voted_at").isNotNull() & ~repeated).select(
+        *PERSON, F.when(~is_vote, (F.col("t") - F.col("voted_at")) / 1e6).alias("seconds"),
+        F.when(~is_vote, F.col("comment_before").isNull()).alias("first"))
+    counts = events.join(persons(roster).where("stayed IS NOT NULL"), list(PERSON)).groupBy(
+        "stayed", "seconds", "first").agg(F.count(F.lit(1)).alias("n"))
+
+    def total(events: Column) -> Column:
+        return F.sum(F.when(events, F.col("n")).otherwise(0))
+
+    totals = counts.groupBy("stayed").agg(
+        total(F.col("first").isNull()).alias("n_votes"), total(F.col("first")).alias("n_followed"),
+        total(F.col("first").isNotNull()).alias("n_reactions"))
+    medians = exact_median(counts, "stayed", "seconds", 60.0, "n").drop("n")
     return totals.join(medians, "stayed", "left").select(
         "stayed", "n_votes", "n_followed", pct("n_followed", "n_votes").alias("pct_followed"), "n_reactions",
         F.col("median").alias("median_seconds"))

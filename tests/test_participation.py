@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime, timedelta
 from statistics import median
 
 import pytest
@@ -35,3 +36,28 @@ def test_exact_median(spark):
     rows = rows.withColumnRenamed("v", "value")
     got = {r.g: (r.n, r.median) for r in exact_median(rows, "g", "value", 60.0).collect()}
     assert got == {g: (len(vs), median(vs)) for g, vs in groups.items()}
+
+
+def test_exact_median_of_counted_values(spark):
+    rows = spark.createDataFrame([("a", 1.0, 3), ("a", 90.0, 2), ("a", None, 9), ("b", None, 4)], "g string, value double, n long")
+    assert set(map(tuple, exact_median(rows, "g", "value", 60.0, "n").collect())) == {("a", 5, 1.0), ("b", 0, None)}
+
+
+def test_reaction_latency_deals_activity_out_once(spark):
+    # made-up activity: repeated rows, a reaction at the instant of a vote, reactions before any vote, NULLs
+    at = [datetime(2016, 1, 1, tzinfo=UTC) + timedelta(seconds=s) for s in (0, 100, 200)]
+    start = int(at[0].timestamp())
+    roster = spark.createDataFrame([("a", 1, True), ("a", 1, None), ("a", 2, True), ("a", 2, False), ("a", 3, None), ("a", 4, True)],
+                                   "company string, employee long, stayed boolean")
+    votes = spark.createDataFrame(
+        [("a", 1, 4, at[0]), ("a", 1, 2, at[0]), ("a", 1, 4, at[1]), ("a", 1, 9, at[2]), ("a", 1, 3, None), ("a", 2, 3, at[0]),
+         ("a", 3, 3, at[0]), (None, 1, 3, at[0])], "company string, employee long, vote int, vote_date timestamp")
+    log = spark.createDataFrame(
+        [("a", 1, "x", start + 100), ("a", 1, "x", start + 100), ("a", 1, "", start + 100), ("a", 1, "x", start + 130),
+         ("a", 1, None, start + 5), ("a", 1, "y", None), ("a", 1, "y", start - 1), ("a", 3, "x", start + 9), ("a", 4, "x", start + 9),
+         (None, 1, "x", start + 9)], "company string, employee long, comment_id string, reacted_at long")
+    found = P.vote_reaction_latency(roster, votes, log)
+    assert set(map(tuple, found.collect())) == {(True, 2, 1, 50.0, 3, 0.0), (False, 1, 0, 0.0, 0, None)}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # votes with reactions, and the roster; all results share what follows from them
+    assert plan.count("Exchange hashpartitioning(company") == 2 and plan.count("Scan") == 3
