@@ -28,17 +28,21 @@ SILENT_DAYS = 14
 ALERTS = "company string, employee long, last_vote timestamp, n_recent long, alert_at timestamp"
 
 
-def silences(instants: DataFrame, latest: int) -> DataFrame:
-    """Alerts due by ``latest`` (epoch microseconds), from votes counted per person and instant.
+def silences(votes: DataFrame, latest: int) -> DataFrame:
+    """Alerts due by ``latest`` (epoch microseconds), from the votes of each person.
 
-    ``instants`` has company, employee, t (epoch microseconds) and n, votes at
-    that instant.  A person may fall silent, return and fall silent again.
+    ``votes`` has company, employee, t (epoch microseconds) and n, the votes
+    that a row stands for.  Of several rows with the same instant only the last
+    can raise an alert, since the others are followed at once.  A person may
+    fall silent, return and fall silent again.
     """
     person = Window.partitionBy(*PERSON).orderBy("t")
     silent = SILENT_DAYS * MICROS_PER_DAY
-    found = instants.groupBy(*PERSON, "t").agg(F.sum("n").alias("n")).select(
-        *PERSON, "t", F.sum("n").over(person.rangeBetween(-RECENT_DAYS * MICROS_PER_DAY, 0)).alias("n_recent"),
-        F.lead("t").over(person).alias("next"))
+    # recent votes are all so far less the older ones: both sums only grow, however many votes a person has
+    so_far = F.sum("n").over(person.rangeBetween(Window.unboundedPreceding, 0))
+    older = F.sum("n").over(person.rangeBetween(Window.unboundedPreceding, -RECENT_DAYS * MICROS_PER_DAY - 1))
+    found = votes.select(*PERSON, "t", (so_far - F.coalesce(older, F.lit(0))).alias("n_recent"),
+                         F.lead("t").over(person).alias("next"))
     return found.where(
         (F.col("n_recent") >= REGULAR_VOTES) & (F.col("t") + silent <= latest)
         & (F.col("next").isNull() | (F.col("next") > F.col("t") + silent))
@@ -63,8 +67,9 @@ def silence_alerts_stream(spark: SparkSession, source: str, work_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the alerts up to date from a stream of vote files; return the current ones.
 
-    Tables under ``work_dir``: ``votes`` (votes per person and instant, by
-    micro-batch), ``alerts`` (the result) and ``_checkpoint``.  The alerts are
+    Tables under ``work_dir``: ``votes`` (the clean votes, by micro-batch; a row
+    can stand for ``n`` votes of a person at one instant), ``alerts`` (the
+    result) and ``_checkpoint``.  The alerts are
     those that all votes so far would give had they arrived in time: late
     votes withdraw the alerts they disprove and add those they cause.  An
     alert is due once anyone has voted ``SILENT_DAYS`` after the person's last
@@ -101,9 +106,8 @@ def silence_alerts_stream(spark: SparkSession, source: str, work_dir: str,
             alerts.replace(found.where(F.col("month").isin(sorted(changed))), sorted(changed))
             votes.upsert(new)  # last, so that a second attempt still finds which alerts have become due
 
-        counted = batch.groupBy(*PERSON, "t").agg(F.count(F.lit(1)).alias("n"))
-        with_persisted(counted.select("*", F.lit(batch_id).cast("long").alias("batch"),
-                                      month_of(utc_day(F.timestamp_micros("t"))).alias("month")), go)
+        with_persisted(batch.select("*", F.lit(1).cast("long").alias("n"), F.lit(batch_id).cast("long").alias("batch"),
+                                    month_of(utc_day(F.timestamp_micros("t"))).alias("month")), go)
 
     reader = spark.readStream.schema(RAW_SCHEMAS["votes"])
     if max_files_per_trigger:

@@ -6,6 +6,7 @@ import os
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from pulsekit.sources.raw import RAW_SCHEMAS
 from pulsekit.streaming import silence as S
@@ -40,6 +41,18 @@ def test_late_votes_withdraw_and_add_alerts(spark, scratch_dir):
     assert _last_days(S.silence_alerts_stream(spark, src, work)) == [(1, 21, 9)]
 
 
+def test_votes_are_dealt_out_once_and_not_grouped(spark):
+    # made-up votes: rows with the same instant, rows for several votes, one vote exactly 30 days before the last and one earlier
+    day, rows = S.MICROS_PER_DAY, [("a", 1, 0, 1), ("a", 1, 1, 2), ("a", 1, 25, 3), ("a", 1, 31, 1), ("a", 1, 31, 2), ("a", 2, 31, 7)]
+    votes = spark.createDataFrame([(c, e, d * day, n) for c, e, d, n in rows], "company string, employee long, t long, n long")
+    votes = votes.unionByName(votes.where("t = 0").withColumn("t", F.lit(day - 1)))
+    found = S.silences(votes, 45 * day)
+    assert [(r.employee, r.n_recent) for r in found.collect()] == [(1, 8)]
+    assert S.silences(votes, 45 * day - 1).count() == 0
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
 def test_failure_between_alerts_and_votes(spark, scratch_dir, monkeypatch):
     src, work = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "work")
     _add_votes(spark, src, range(8))
